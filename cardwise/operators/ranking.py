@@ -25,6 +25,24 @@ def _sum_over(col: str, window) -> Column:
     return F.coalesce(F.sum(col).over(window), F.lit(0)).cast("long")
 
 
+def _bucket_by_cuts(df: DataFrame, cuts: str, score: str, n_cuts: int) -> DataFrame:
+    """Add _bucket = number of (sorted) cut points below the score.
+
+    An unrolled binary search over the cut array: log2(n_cuts) generated
+    comparisons per row, so equal scores always share a bucket.
+    """
+    step = 1
+    while step * 2 <= n_cuts:
+        step *= 2
+    df = df.withColumn("_bucket", F.lit(0))
+    while step >= 1:
+        cand = F.col("_bucket") + step
+        below = (cand <= F.size(cuts)) & (F.element_at(cuts, cand) < F.col(score))
+        df = df.withColumn("_bucket", F.when(below, cand).otherwise(F.col("_bucket")))
+        step //= 2
+    return df
+
+
 def ranked_counts(df: DataFrame, groups: Sequence[str], score: str, label: str = LABEL,
                   n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Per group and distinct score: pos, neg (rows with that score), neg_below
@@ -35,11 +53,9 @@ def ranked_counts(df: DataFrame, groups: Sequence[str], score: str, label: str =
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
     probs = [k / n_buckets for k in range(1, n_buckets)]
     cuts = counts.groupBy(*groups).agg(
-        F.percentile_approx(score, probs, 10 * n_buckets).alias("_cuts"))
-    # bucket = number of cut points below the score: equal scores share a bucket
-    bucketed = (counts.join(cuts, groups, "inner") if groups else counts.crossJoin(cuts)) \
-        .withColumn("_bucket", F.size(F.filter("_cuts", lambda c: c < F.col(score)))) \
-        .drop("_cuts")
+        F.percentile_approx(score, probs, 4 * n_buckets).alias("_cuts"))
+    joined_cuts = counts.join(cuts, groups, "inner") if groups else counts.crossJoin(cuts)
+    bucketed = _bucket_by_cuts(joined_cuts, "_cuts", score, n_buckets - 1).drop("_cuts")
     per_bucket = bucketed.groupBy(*groups, "_bucket").agg(
         F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"))
     across = Window.partitionBy(*groups).orderBy("_bucket")

@@ -73,8 +73,8 @@ def score_cards(features: DataFrame, model: TreeModel) -> DataFrame:
 def staged_margins(frame: DataFrame, model: TreeModel, carry: tuple[str, ...] = (LABEL,)) -> DataFrame:
     """Margin of every row after each number of trees r = 1 .. n_trees.
 
-    One output row per input row and round (the carried columns, round,
-    margin), the margin rounded to 6 decimals for ranking.
+    One output row per input row and round: the carried columns, round and
+    margin.
     """
     names = model.feature_names
     shipped = frame.sparkSession.sparkContext.broadcast(model)
@@ -89,7 +89,7 @@ def staged_margins(frame: DataFrame, model: TreeModel, carry: tuple[str, ...] =
             staged = m.init_score + np.cumsum(m.value[leaf_index(m, _matrix(pdf, names))], axis=1)
             out = {c: np.repeat(pdf[c].to_numpy(), m.n_trees) for c in carry}
             out["round"] = np.tile(rounds, len(pdf))
-            out["margin"] = np.round(staged.reshape(-1), 6)
+            out["margin"] = staged.reshape(-1)
             yield pd.DataFrame(out)
 
     return frame.select(*dict.fromkeys([*carry, *names])).mapInPandas(stage, schema)

@@ -89,8 +89,8 @@ def best_f1_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_auc(features: DataFrame, model: TreeModel) -> DataFrame:
     """AUC of the model truncated to its first r trees, for every r."""
-    staged = scoring.staged_margins(features, model)
-    return ranking.roc_auc(staged, "margin", groups=["round"]).select("round", "auc")
+    staged = scoring.staged_margins(features, model).withColumn("rank_score", F.round("margin", 6))
+    return ranking.roc_auc(staged, "rank_score", groups=["round"]).select("round", "auc")
 
 
 def staged_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
