@@ -60,7 +60,10 @@ def _leaf_paths(model: TreeModel):
         for child, is_left in ((int(model.left[idx]), True), (int(model.right[idx]), False)):
             share = float(model.cover[child]) / parent_cover if parent_cover > 0 else 0.0
             lo, hi, z = cond.get(f, (-np.inf, np.inf, 1.0))
-            lo, hi = (lo, min(hi, thr)) if is_left else (max(lo, thr), hi)
+            if np.isnan(thr):  # no threshold: every row goes right, none left
+                lo, hi = (np.inf, -np.inf) if is_left else (lo, hi)
+            else:
+                lo, hi = (lo, min(hi, thr)) if is_left else (max(lo, thr), hi)
             nxt = dict(cond)
             nxt[f] = (lo, hi, z * share)
             stack.append((child, nxt))

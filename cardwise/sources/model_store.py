@@ -89,18 +89,25 @@ def model_from_pandas(nodes, feature_names: list[str], init_score: float, **meta
         raise ValueError(f"model splits on features it does not list: {unknown}")
     feature = np.array([-1 if leaf else position[n] for n, leaf in zip(names, is_leaf)], np.int64)
 
+    # A split whose child is missing (null, or naming no node) sends its rows
+    # to a shared dead end: a leaf worth 0, as a join to the missing node would.
+    dead_end = len(nodes)
+
     def child(col: str) -> np.ndarray:
         c = nodes[col].to_numpy(np.float64)
         out = np.full(len(nodes), -1, np.int64)
         ok = ~is_leaf
-        ck = tree[ok] * (1 << 32) + c[ok].astype(np.int64)
-        at = np.searchsorted(key, ck)
-        if np.any(at >= len(key)) or np.any(key[np.minimum(at, len(key) - 1)] != ck):
-            raise ValueError(f"node table has a {col} that names no node of its tree")
-        out[ok] = at
+        named = ok & ~np.isnan(c)
+        ck = tree[named] * (1 << 32) + c[named].astype(np.int64)
+        at = np.minimum(np.searchsorted(key, ck), len(key) - 1)
+        found = key[at] == ck
+        out[ok] = dead_end
+        out[np.nonzero(named)[0][found]] = at[found]
         return out
 
-    left, right = child("left_child"), child("right_child")
+    left = np.append(child("left_child"), -1)
+    right = np.append(child("right_child"), -1)
+    feature = np.append(feature, -1)
     tree_ids = np.unique(tree)
     roots = np.searchsorted(key, tree_ids * (1 << 32))
     if np.any(node[roots] != 0) or np.any(tree[roots] != tree_ids):
@@ -115,11 +122,14 @@ def model_from_pandas(nodes, feature_names: list[str], init_score: float, **meta
         frontier = np.concatenate([left[inner], right[inner]])
         if depth > 64:
             raise ValueError("node table has a cycle")
-    value = np.nan_to_num(nodes["value"].to_numpy(np.float64), nan=0.0)
-    threshold = np.nan_to_num(nodes["threshold"].to_numpy(np.float64), nan=0.0)
-    return TreeModel(feature_names=list(feature_names), init_score=float(init_score), tree=tree,
-                     feature=feature, threshold=threshold, left=left, right=right,
-                     value=np.where(is_leaf, value, 0.0), cover=nodes["cover"].to_numpy(np.float64),
+    # a leaf without a value adds 0; a split without a threshold sends rows right
+    value = np.where(is_leaf, np.nan_to_num(nodes["value"].to_numpy(np.float64), nan=0.0), 0.0)
+    threshold = nodes["threshold"].to_numpy(np.float64)
+    return TreeModel(feature_names=list(feature_names), init_score=float(init_score),
+                     tree=np.append(tree, -1), feature=feature,
+                     threshold=np.append(threshold, np.nan), left=left,
+                     right=right, value=np.append(value, 0.0),
+                     cover=np.append(nodes["cover"].to_numpy(np.float64), 0.0),
                      roots=roots, tree_ids=tree_ids, depth=depth, **meta)
 
 
