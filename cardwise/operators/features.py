@@ -164,13 +164,15 @@ def distinct_counts(tx: DataFrame) -> DataFrame:
     return tx.groupBy(CARD).agg(*_distinct_columns())
 
 
-def approx_merchant_nunique(tx: DataFrame, relative_sd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct merchants per card, null counted as one.
+def approx_merchant_nunique(tx: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct merchants per card, null counted as one.
 
-    A fixed-size sketch per card instead of a set of merchants, so the cost
-    does not grow with a card's number of merchants.
+    A DataSketches HLL sketch per card: small cards keep an exact list of
+    hashed merchants, larger ones a fixed array of 2^lg_config_k registers
+    (relative error about 1.04 / 2^(lg_config_k / 2), under 1% for 14). The
+    sketches merge map-side, so cost does not grow with a card's merchants.
     """
-    est = (F.approx_count_distinct("merchant_id", rsd=relative_sd)
+    est = (F.hll_sketch_estimate(F.hll_sketch_agg("merchant_id", lg_config_k))
            + F.max(F.col("merchant_id").isNull().cast("long")))
     return tx.groupBy(CARD).agg(est.cast("long").alias("merchant_estimate"))
 
