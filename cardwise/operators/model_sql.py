@@ -94,3 +94,87 @@ ranked AS (
     FROM imp
 )
 SELECT rank, feature, importance FROM ranked WHERE rank <= 10"""
+
+PR_CURVE_SQL = _SCORED + """,
+r AS (SELECT target, round(margin, 6) AS s, 1 / (1 + exp(-margin)) AS prob FROM scored),
+g AS (
+    SELECT s, min(prob) AS threshold, count(*) FILTER (WHERE target = 1) AS pos,
+           count(*) FILTER (WHERE target = 0) AS neg
+    FROM r GROUP BY s
+),
+c AS (
+    SELECT threshold, sum(pos) OVER (ORDER BY s DESC) AS tp, sum(neg) OVER (ORDER BY s DESC) AS fp,
+           sum(pos) OVER () AS all_pos
+    FROM g
+),
+pr AS (SELECT threshold, tp / (tp + fp) AS precision, tp / all_pos AS recall FROM c)
+SELECT threshold, precision, recall, 2 * precision * recall / (precision + recall + 1e-10) AS f1 FROM pr"""
+
+BEST_F1_THRESHOLD_SQL = PR_CURVE_SQL + "\nORDER BY f1 DESC, threshold ASC LIMIT 1"
+
+_STAGED = _SCORED + """,
+leaves AS (
+    SELECT w.cid, w.tree, coalesce(n.value, 0) AS v
+    FROM walk w JOIN nodes n ON n.tree = w.tree AND n.node = w.node AND n.feature IS NULL
+),
+tree_order AS (SELECT tree, row_number() OVER (ORDER BY tree) AS r FROM (SELECT DISTINCT tree FROM nodes)),
+per_tree AS (
+    SELECT f.cid, f.target, t.r, coalesce(l.v, 0) AS v
+    FROM f CROSS JOIN tree_order t LEFT JOIN leaves l ON l.cid = f.cid AND l.tree = t.tree
+),
+cumulative AS (
+    SELECT r AS round, target,
+           round((SELECT init_score FROM model_info) + sum(v) OVER (PARTITION BY cid ORDER BY r), 6) AS s
+    FROM per_tree
+),
+ranks AS (
+    SELECT round, target,
+           rank() OVER (PARTITION BY round ORDER BY s) + (count(*) OVER (PARTITION BY round, s) - 1) / 2.0 AS ar
+    FROM cumulative
+),
+totals AS (
+    SELECT round, count(*) FILTER (WHERE target = 1) AS n_pos, count(*) FILTER (WHERE target = 0) AS n_neg
+    FROM cumulative GROUP BY round
+),
+staged AS (
+    SELECT CAST(round AS INTEGER) AS round,
+           (sum(ar) FILTER (WHERE target = 1) - n_pos * (n_pos + 1) / 2.0) / (n_pos * n_neg) AS auc
+    FROM ranks JOIN totals USING (round) GROUP BY round, n_pos, n_neg
+)"""
+
+STAGED_AUC_SQL = _STAGED + "\nSELECT round, auc FROM staged"
+
+EARLY_STOPPING_ROUND_SQL = _STAGED + """,
+running AS (SELECT round, auc, max(auc) OVER (ORDER BY round ROWS UNBOUNDED PRECEDING) AS best FROM staged),
+with_best AS (
+    SELECT round, best,
+           min(CASE WHEN auc = best THEN round END) OVER (PARTITION BY best) AS best_round
+    FROM running
+),
+stop AS (SELECT coalesce(min(round) FILTER (WHERE round - best_round >= 50), max(round)) AS stopped FROM with_best)
+SELECT CAST(best_round AS INTEGER) AS best_round, best AS best_auc, CAST(round AS INTEGER) AS stopped_round
+FROM with_best, stop WHERE round = stopped"""
+
+_PROFILE_FEATURES = ["tx_count", "amount_sum", "amount_mean", "amount_max", "amount_std",
+                     "merchant_nunique", "mcc_nunique", "mcc_7311_share", "night_tx_share",
+                     "recurring_share", "mean_time_diff_mins", "max_daily_amount", "mean_daily_amount",
+                     "max_tx_per_day", "daily_tx_count_std", "active_days", "mcc_diversity_index",
+                     "spend_velocity_per_active_day"]
+
+FEATURE_AUC_SQL = _FEATURES_BODY + f""",
+wide AS (SELECT target, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _PROFILE_FEATURES)} FROM features),
+long AS (UNPIVOT wide ON {", ".join(_PROFILE_FEATURES)} INTO NAME feature VALUE value),
+r AS (SELECT feature, target, round(value, 6) AS s FROM long),
+ranks AS (
+    SELECT feature, target,
+           rank() OVER (PARTITION BY feature ORDER BY s)
+           + (count(*) OVER (PARTITION BY feature, s) - 1) / 2.0 AS ar
+    FROM r
+),
+totals AS (
+    SELECT feature, count(*) FILTER (WHERE target = 1) AS n_pos, count(*) FILTER (WHERE target = 0) AS n_neg
+    FROM r GROUP BY feature
+)
+SELECT feature, (sum(ar) FILTER (WHERE target = 1) - n_pos * (n_pos + 1) / 2.0) / (n_pos * n_neg) AS auc,
+       feature IN ({", ".join(f"'{c}'" for c in MODEL_INPUTS)}) AS in_model
+FROM ranks JOIN totals USING (feature) GROUP BY feature, n_pos, n_neg"""
