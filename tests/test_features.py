@@ -128,7 +128,7 @@ QUERIES = [
 
 
 @pytest.mark.parametrize("name,job,sql", QUERIES, ids=[q[0] for q in QUERIES])
-def test_matches_reference_sql_on_odd_tables(spark, data_root, name, job, sql):
+def test_matches_duckdb_statement_on_odd_tables(spark, data_root, name, job, sql):
     folder = os.path.join(data_root, "odd")
     if not os.path.isdir(folder):
         pytest.skip("no odd tables beside the scale folders")
