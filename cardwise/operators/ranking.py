@@ -37,7 +37,7 @@ def _bucket_by_cuts(df: DataFrame, cuts: str, score: str, n_cuts: int) -> DataFr
     df = df.withColumn("_bucket", F.lit(0))
     while step >= 1:
         cand = F.col("_bucket") + step
-        below = (cand <= F.size(cuts)) & (F.element_at(cuts, cand) < F.col(score))
+        below = (cand <= F.size(cuts)) & (F.try_element_at(cuts, cand) < F.col(score))
         df = df.withColumn("_bucket", F.when(below, cand).otherwise(F.col("_bucket")))
         step //= 2
     return df
