@@ -247,12 +247,11 @@ def mean_gap(tx: DataFrame) -> DataFrame:
 
 def card_profile(tx: DataFrame, codes: Sequence[str] = WATCHED_CATEGORIES,
                  end_hour: int = NIGHT_END_HOUR) -> DataFrame:
-    """Every row-level card aggregate in one grouped pass: label, amounts,
-    distinct counts and the three shares."""
+    """The row-level card aggregates that merge map-side: label, amounts and
+    the three shares, in one grouped pass."""
     return tx.groupBy(CARD).agg(
         earliest_label().alias(LABEL),
         *_amount_columns(),
-        *_distinct_columns(),
         _category_share(codes).alias("mcc_7311_share"),
         _night_share(end_hour).alias("night_tx_share"),
         _recurring_share().alias("recurring_share"),
@@ -289,13 +288,15 @@ def card_features(tx: DataFrame, codes: Sequence[str] = WATCHED_CATEGORIES,
                   end_hour: int = NIGHT_END_HOUR) -> DataFrame:
     """Labeled transactions to one profile row per card (20 columns).
 
-    Two grouped branches over the same scan, each skew-safe: the row-level
-    aggregates (pre-aggregated map-side) and the time-bucket activity branch;
-    they are stitched per card. Like a left join of the daily statistics on a
+    Three grouped branches over the same scan, each skew-safe: the row-level
+    aggregates (pre-aggregated map-side), the exact distinct counts (deduped on
+    (card, value) pairs) and the time-bucket activity branch; they are stitched
+    per card. Keeping the distinct counts apart stops Spark from carrying every
+    other aggregate buffer through its distinct-count expansion. Like a left join of the daily statistics on a
     non-null key, the null card gets 0 in the daily columns and in the spend per
     active day.
     """
-    stitched = stitch_by_card(card_profile(tx, codes, end_hour), card_activity(tx))
+    stitched = stitch_by_card(card_profile(tx, codes, end_hour), distinct_counts(tx), card_activity(tx))
     masked = ratio_features(stitched).withColumns({
         c: F.when(F.col(CARD).isNotNull(), F.col(c))
         for c in DAILY_COLUMNS + ["spend_velocity_per_active_day"]})

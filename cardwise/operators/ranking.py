@@ -17,9 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwise.functions.columns import LABEL
+from cardwise.sources.storage import cut_lineage
 
 DEFAULT_BUCKETS = 256
 
+# Groups with at most this many distinct scores are ranked by one window per
+# group; larger ones are cut into quantile buckets first.
+MAX_SCORES_PER_WINDOW = 2_000_000
+
 
 def _sum_over(col: str, window) -> Column:
     return F.coalesce(F.sum(col).over(window), F.lit(0)).cast("long")
@@ -44,13 +49,36 @@ def _bucket_by_cuts(df: DataFrame, cuts: str, score: str, n_cuts: int) -> DataFr
 
 
 def ranked_counts(df: DataFrame, groups: Sequence[str], score: str, label: str = LABEL,
-                  n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  n_buckets: int = DEFAULT_BUCKETS,
+                  max_window_scores: int = MAX_SCORES_PER_WINDOW) -> DataFrame:
     """Per group and distinct score: pos, neg (rows with that score), neg_below
     (negatives with a smaller score), pos_above (positives with a larger one),
-    and the group totals n_pos and n_neg."""
+    and the group totals n_pos and n_neg.
+
+    The per-score counts are stored once (a reliable checkpoint). When no
+    group has more than MAX_SCORES_PER_WINDOW distinct scores, one ordered
+    window per group does the rest; otherwise the scores are bucketed.
+    """
     groups = list(groups)
-    counts = df.groupBy(*groups, score).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    counts = cut_lineage(df.groupBy(*groups, score).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")))
+    largest = counts.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_window_scores:
+        return _ranked_by_group(counts, groups, score)
+    return _ranked_by_bucket(counts, groups, score, n_buckets)
+
+
+def _ranked_by_group(counts: DataFrame, groups: list[str], score: str) -> DataFrame:
+    order = Window.partitionBy(*groups).orderBy(score)
+    whole = Window.partitionBy(*groups)
+    return counts.select(
+        *groups, score, F.col("pos").cast("long").alias("pos"), F.col("neg").cast("long").alias("neg"),
+        _sum_over("neg", order.rowsBetween(Window.unboundedPreceding, -1)).alias("neg_below"),
+        _sum_over("pos", order.rowsBetween(1, Window.unboundedFollowing)).alias("pos_above"),
+        _sum_over("pos", whole).alias("n_pos"), _sum_over("neg", whole).alias("n_neg"))
+
+
+def _ranked_by_bucket(counts: DataFrame, groups: list[str], score: str, n_buckets: int) -> DataFrame:
     probs = [k / n_buckets for k in range(1, n_buckets)]
     cuts = counts.groupBy(*groups).agg(
         F.percentile_approx(score, probs, 4 * n_buckets).alias("_cuts"))
@@ -95,9 +123,10 @@ def auc_from_counts(ranked: DataFrame, groups: Sequence[str], fail_on_one_class:
 
 
 def roc_auc(df: DataFrame, score: str, label: str = LABEL, groups: Sequence[str] = (),
-            n_buckets: int = DEFAULT_BUCKETS, fail_on_one_class: bool = True) -> DataFrame:
+            n_buckets: int = DEFAULT_BUCKETS, fail_on_one_class: bool = True,
+            max_window_scores: int = MAX_SCORES_PER_WINDOW) -> DataFrame:
     """AUC of a score against the label, per group (one row when no groups)."""
-    ranked = ranked_counts(df, groups, score, label, n_buckets)
+    ranked = ranked_counts(df, groups, score, label, n_buckets, max_window_scores)
     return auc_from_counts(ranked, groups, fail_on_one_class)
 
 

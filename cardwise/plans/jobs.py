@@ -118,11 +118,11 @@ def card_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature stage: check both files, profile every card, store the
     table (replacing the earlier one), report the card count, and return the
     stored table."""
-    sources = {"business": spark.read.parquet(table_path(data_dir, BUSINESS)),
-               "consumer": spark.read.parquet(table_path(data_dir, CONSUMER))}
-    assert_sources_complete(source_schema_check(spark, sources))
+    raw = {"business": spark.read.parquet(table_path(data_dir, BUSINESS)),
+           "consumer": spark.read.parquet(table_path(data_dir, CONSUMER))}
+    assert_sources_complete(source_schema_check(spark, raw))
     path = stage_path(spark, "feature_table")
-    write_features(features_of(spark, data_dir), path)
+    write_features(feat.card_features(labeled_transactions(raw["business"], raw["consumer"])), path)
     return read_features(spark, path)
 
 

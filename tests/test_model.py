@@ -118,6 +118,8 @@ def test_auc_pr_curve_and_best_threshold(spark):
     df = _pairs(spark)
     auc = ranking.roc_auc(df, "rank_score").first()
     assert auc["auc"] == pytest.approx(5.5 / 9)
+    by_bucket = ranking.roc_auc(df, "rank_score", n_buckets=4, max_window_scores=0).first()
+    assert by_bucket["auc"] == pytest.approx(5.5 / 9)
     curve = ranking.pr_curve(df).orderBy("threshold").toPandas()
     assert curve["threshold"].tolist() == [0.1, 0.3, 0.4, 0.7, 0.8]
     assert np.allclose(curve["precision"], [0.5, 0.6, 0.5, 0.5, 1.0])
@@ -132,7 +134,8 @@ def test_auc_with_few_buckets_matches_brute_force(spark):
     y = rng.integers(0, 2, 500)
     s = np.round(rng.normal(size=500) + y, 1)  # rounding makes many ties
     df = spark.createDataFrame(pd.DataFrame({"target": y, "s": s}))
-    got = ranking.roc_auc(df, "s", n_buckets=8).first()["auc"]
+    got = ranking.roc_auc(df, "s", n_buckets=8, max_window_scores=0).first()["auc"]
+    assert ranking.roc_auc(df, "s").first()["auc"] == pytest.approx(got)
     pos, neg = s[y == 1], s[y == 0]
     brute = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (
         len(pos) * len(neg))
