@@ -44,6 +44,9 @@ class ShapTables:
     pair_start: np.ndarray     # first pair of each leaf that has path features
     leaf_has_pairs: np.ndarray
     n_leaves: int
+    slot_feature: np.ndarray = None   # (n_leaves, max_d) feature of each path slot, 0 if unused
+    slot_lo: np.ndarray = None        # (n_leaves, max_d) interval of each slot; empty if unused
+    slot_hi: np.ndarray = None
 
 
 def _leaf_paths(model: TreeModel):
@@ -136,30 +139,41 @@ def build_tables(model: TreeModel) -> ShapTables:
     pair_leaf_arr = np.array(pair_leaf, np.int64)
     leaf_has_pairs = np.bincount(pair_leaf_arr, minlength=n_leaves) > 0
     pair_start = np.searchsorted(pair_leaf_arr, np.nonzero(leaf_has_pairs)[0])
+    slots = table.shape[1]
+    slot_feature = np.zeros((n_leaves, slots), np.int64)
+    slot_lo = np.full((n_leaves, slots), np.inf)   # an unused slot is never met: bit 0
+    slot_hi = np.full((n_leaves, slots), -np.inf)
+    bits = np.array(pair_bit, np.int64)
+    slot_feature[pair_leaf_arr, bits] = np.array(pair_feature, np.int64)
+    slot_lo[pair_leaf_arr, bits] = np.array(pair_lo)
+    slot_hi[pair_leaf_arr, bits] = np.array(pair_hi)
     return ShapTables(
         n_features=len(model.feature_names), base_value=float(base),
         pair_leaf=pair_leaf_arr, pair_feature=np.array(pair_feature, np.int64),
-        pair_lo=np.array(pair_lo), pair_hi=np.array(pair_hi), pair_bit=np.array(pair_bit, np.int64),
+        pair_lo=np.array(pair_lo), pair_hi=np.array(pair_hi), pair_bit=bits,
         leaf_offset=leaf_offset, table=table, slot_onehot=slot_onehot, pair_start=pair_start,
-        leaf_has_pairs=leaf_has_pairs, n_leaves=n_leaves)
+        leaf_has_pairs=leaf_has_pairs, n_leaves=n_leaves, slot_feature=slot_feature,
+        slot_lo=slot_lo, slot_hi=slot_hi)
 
 
 def shap_matrix(t: ShapTables, x: np.ndarray, chunk: int = 256) -> np.ndarray:
     """Contributions (rows x features) for a batch of feature rows."""
     n = x.shape[0]
     out = np.zeros((n, t.n_features))
+    slots = t.table.shape[1]
+    by_slot = np.ascontiguousarray(t.table.T)                       # (slots, table rows)
     for start in range(0, n, chunk):
         xs = x[start:start + chunk]
         m = xs.shape[0]
-        xv = xs[:, t.pair_feature]
-        met = ((xv > t.pair_lo) & (xv <= t.pair_hi)).astype(np.int64) << t.pair_bit
-        pattern = np.zeros((m, t.n_leaves), np.int64)
-        if len(t.pair_start):
-            pattern[:, t.leaf_has_pairs] = np.add.reduceat(met, t.pair_start, axis=1)
+        xv = xs[:, t.slot_feature]                                  # (m, leaves, slots)
+        met = (xv > t.slot_lo) & (xv <= t.slot_hi)
+        pattern = met[:, :, 0].astype(np.int64)
+        for slot in range(1, slots):
+            pattern |= met[:, :, slot].astype(np.int64) << slot
         rows = t.leaf_offset[None, :] + pattern                     # (m, leaves)
         acc = np.zeros((m, t.n_features))
-        for slot in range(t.table.shape[1]):
-            acc += t.table[rows, slot] @ t.slot_onehot[slot]
+        for slot in range(slots):
+            acc += by_slot[slot][rows] @ t.slot_onehot[slot]
         out[start:start + m] = acc
     return out
 

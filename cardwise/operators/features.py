@@ -28,6 +28,21 @@ DAILY_COLUMNS = ["max_daily_amount", "mean_daily_amount", "max_tx_per_day",
 
 # --------------------------------------------------------------------------- row level
 
+def normalize_keys(tx: DataFrame) -> DataFrame:
+    """Card, category and merchant as opaque string labels (no trimming or case change)."""
+    return tx.withColumns({c: F.col(c).cast("string") for c in (CARD, "mcc", "merchant_id")})
+
+
+def order_transactions(tx: DataFrame) -> DataFrame:
+    """Each card's rows in time order, null times first.
+
+    A global sort on (card, time): Spark range-partitions on both keys, so a
+    card with a very large number of rows is spread over several ordered
+    partitions instead of landing in one task.
+    """
+    return tx.orderBy(F.col(CARD).asc_nulls_first(), F.col(TS).asc_nulls_first())
+
+
 def time_parts(tx: DataFrame) -> DataFrame:
     """Hour 0-23, ISO weekday and calendar date of each row, on the stored clock."""
     ts = F.col(TS)
@@ -271,6 +286,12 @@ def stitch_by_card(*parts: DataFrame) -> DataFrame:
     return stacked.groupBy(CARD).agg(*[F.max(c).alias(c) for c in dict.fromkeys(columns)])
 
 
+def join_card_stats(main: DataFrame, daily: DataFrame) -> DataFrame:
+    """Card aggregates with their daily statistics: a one-to-one left equi-join
+    on the card, where a null card matches nothing."""
+    return main.join(daily, CARD, "left")
+
+
 def ratio_features(features: DataFrame) -> DataFrame:
     """Category diversity and spend per active day; division never raises."""
     return features.withColumns({

@@ -192,3 +192,33 @@ def test_approx_merchants_within_bounds(spark, data_root):
 
 def test_required_column_list():
     assert len(REQUIRED_COLUMNS) == 10
+
+
+def test_composed_operators_equal_the_fused_profile(spark, data_root):
+    from cardwise.plans.tables import read_labeled
+
+    tx = feat.normalize_keys(read_labeled(spark, os.path.join(data_root, "odd")))
+    main = (feat.card_label(tx)
+            .join(feat.amount_stats(tx), "card_number", "full")
+            .join(feat.distinct_counts(tx), "card_number", "full")
+            .join(feat.category_share(tx), "card_number", "full")
+            .join(feat.night_share(tx), "card_number", "full")
+            .join(feat.recurring_share(tx), "card_number", "full")
+            .join(feat.mean_gap(tx), "card_number", "full"))
+    # the equi-joins above drop the null card; compare the named cards only
+    main = main.filter(F.col("card_number").isNotNull())
+    composed = feat.fill_missing(feat.ratio_features(
+        feat.join_card_stats(main, feat.daily_stats(feat.daily_totals(tx)))))
+    composed = composed.select(*[F.col(c).cast(t) for c, t in
+                                 feat.card_features(tx).dtypes]).toPandas()
+    fused = feat.card_features(tx).filter(F.col("card_number").isNotNull()).toPandas()
+    assert_same_rows(composed[FEATURE_TABLE_COLUMNS], fused)
+
+
+def test_order_transactions_sorts_each_card(spark, data_root):
+    from cardwise.plans.tables import read_labeled
+
+    rows = feat.order_transactions(read_labeled(spark, os.path.join(data_root, "sf0.001"))) \
+        .select("card_number", "transaction_timestamp").collect()
+    keys = [((r[0] is not None, r[0] or ""), (r[1] is not None, r[1] or dt.datetime.min)) for r in rows]
+    assert keys == sorted(keys)
