@@ -1,0 +1,61 @@
+"""Plain boosted trees with Spark MLlib, exported to the node-table layout.
+
+MLlib's GBTClassifier grows depth-limited trees on binned inputs with
+shrinkage, but has no leaf penalties, no leaf cap and samples inputs per
+node rather than per tree, so it fits the plain variant only. Its raw
+prediction is half the log-odds, so a leaf in log-odds is
+2 x tree weight x leaf prediction; the initial score is 0.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardwise.functions.columns import LABEL
+from cardwise.operators.boosting import BoostParams
+from cardwise.sources.model_store import NODE_COLUMNS
+
+
+def fit_mllib_gbt(design: DataFrame, names: Sequence[str], p: BoostParams) -> GBTClassificationModel:
+    """Fit MLlib's gradient-boosted trees with the plain parameters."""
+    if p.lambda_l1 or p.lambda_l2:
+        raise ValueError("MLlib trees have no L1/L2 leaf penalties; use the histogram learner")
+    data = VectorAssembler(inputCols=list(names), outputCol="_features").transform(
+        design.withColumn("_label", F.col(LABEL).cast("double")))
+    gbt = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=p.n_rounds,
+                        stepSize=p.learning_rate, maxDepth=p.max_depth, maxBins=p.max_bin,
+                        minInstancesPerNode=p.min_data_in_leaf, seed=p.seed,
+                        featureSubsetStrategy="all")
+    return gbt.fit(data)
+
+
+def mllib_node_table(spark: SparkSession, model: GBTClassificationModel, names: Sequence[str],
+                     path: str) -> DataFrame:
+    """The fitted ensemble as node rows, through MLlib's own saved format.
+
+    The model is saved to ``path`` and its node data read back as Parquet;
+    the tree weights (one per round) come from the model itself. Rows are
+    (tree, node, feature, threshold, left_child, right_child, value, cover).
+    """
+    model.write().overwrite().save(path)
+    data = spark.read.parquet(f"{path}/data")
+    weights = spark.createDataFrame(list(enumerate(float(w) for w in model.treeWeights)),
+                                    "treeID int, weights double")
+    names_array = F.array(*[F.lit(n) for n in names])
+    n = F.col("nodeData")
+    leaf = n["leftChild"] < 0
+    return (data.join(weights, "treeID")
+            .select(F.col("treeID").cast("int").alias("tree"), n["id"].cast("int").alias("node"),
+                    F.when(~leaf, F.element_at(names_array, n["split"]["featureIndex"] + 1)).alias("feature"),
+                    F.when(~leaf, n["split"]["leftCategoriesOrThreshold"][0]).alias("threshold"),
+                    F.when(~leaf, n["leftChild"]).cast("int").alias("left_child"),
+                    F.when(~leaf, n["rightChild"]).cast("int").alias("right_child"),
+                    F.when(leaf, 2 * F.col("weights") * n["prediction"]).alias("value"),
+                    n["rawCount"].cast("double").alias("cover"))
+            .select(*NODE_COLUMNS))
+
