@@ -13,15 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.functions.columns import CARD, LABEL, MODEL_INPUTS
-from cardwise.operators import boosting, ranking, scoring
+from cardwise.operators import boosting, scoring
 from cardwise.operators.boosting import BoostParams
+from cardwise.operators.features import card_features
 from cardwise.operators.folds import assign_folds
 from cardwise.plans import training
 from cardwise.plans.feature_job import read_features, write_features
 from cardwise.plans.jobs import features_of
 from cardwise.plans.model_jobs import explain_model
-from cardwise.sources.model_store import NODE_COLUMNS, info_frame, model_from_pandas, read_model, save_model
+from cardwise.plans.tables import BUSINESS, CONSUMER, table_path
+from cardwise.sources.model_store import NODE_COLUMNS, read_model
 from cardwise.sources.storage import cut_lineage, stage_path
+from cardwise.sources.transactions import labeled_transactions, scan_transactions
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +90,7 @@ def train_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refit_final_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production model: all cards, all 500 rounds, saved with its metadata."""
-    summary, cv = classifier_run(spark, data_dir)
+    classifier_run(spark, data_dir)
     nodes, _ = read_model(spark, stage_path(spark, "model"))
     return nodes.select(*NODE_COLUMNS)
 
@@ -113,9 +116,6 @@ def run_stages(spark: SparkSession, business_path: str, consumer_path: str, step
     """Run the feature, training and explanation stages in turn (step "all"),
     or one stage ("features", "train", "explain") from the stored outputs of
     the earlier ones. Returns one row per stage run: stage, output, rows."""
-    from cardwise.sources.transactions import labeled_transactions, scan_transactions
-    from cardwise.operators.features import card_features
-
     steps = ["features", "train", "explain"] if step == "all" else [step]
     unknown = [s for s in steps if s not in ("features", "train", "explain")]
     if unknown:
@@ -142,9 +142,5 @@ def run_stages(spark: SparkSession, business_path: str, consumer_path: str, step
 
 def run_stages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three stages on the folder's transaction files."""
-    from cardwise.plans.tables import BUSINESS, CONSUMER, table_path
-
     return run_stages(spark, table_path(data_dir, BUSINESS), table_path(data_dir, CONSUMER))
 
-
-__all__ = ["model_from_pandas", "info_frame", "save_model", "ranking"]
