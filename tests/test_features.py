@@ -222,3 +222,17 @@ def test_order_transactions_sorts_each_card(spark, data_root):
         .select("card_number", "transaction_timestamp").collect()
     keys = [((r[0] is not None, r[0] or ""), (r[1] is not None, r[1] or dt.datetime.min)) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_profile_invariants_on_odd_tables(spark, data_root):
+    from cardwise.plans.tables import read_labeled
+
+    f = feat.card_features(read_labeled(spark, os.path.join(data_root, "odd"))).toPandas()
+    for share in ("mcc_7311_share", "night_tx_share", "recurring_share"):
+        assert f[share].between(0, 1).all()
+    assert (f["merchant_nunique"] <= f["tx_count"]).all() and (f["mcc_nunique"] <= f["tx_count"]).all()
+    named = f[f["card_number"].notna()]
+    assert (named["active_days"] <= named["tx_count"]).all()
+    assert (named["max_tx_per_day"] <= named["tx_count"]).all()
+    assert f["card_number"].is_unique and f["card_number"].isna().sum() <= 1
+    assert f.drop(columns=["card_number"]).notna().all().all()
