@@ -4,8 +4,9 @@ Every per-card aggregate is partial-aggregate friendly (counts, sums, extrema,
 moments, distinct counts), so a placeholder card holding a large share of all
 rows is pre-aggregated map-side before any shuffle. The only work that needs
 rows in time order (the gaps between consecutive transactions) is split into
-(card, date, hour) buckets: rows are ordered inside a bucket, and the gaps
-across buckets come from a small table of one row per bucket. No task ever
+(card, date, time slot) buckets: rows are ordered inside a bucket, and the gaps
+across buckets come from a small table of one row per bucket. The bucket width
+(BUCKET_MINUTES) bounds the rows one window task sorts for a very busy card. No task ever
 holds all rows of one card.
 """
 
@@ -57,26 +58,34 @@ def transaction_flags(tx: DataFrame, home: str = HOME_COUNTRY,
                            "is_online": F.col("channel") == F.lit(online)})
 
 
-def _with_buckets(tx: DataFrame) -> DataFrame:
-    """Add the (date, hour) time bucket and the zone-free instant of each row."""
+# Width of the time buckets in which consecutive rows of a card are ordered.
+# Narrower buckets bound the rows one window task sorts for a very busy card;
+# wider ones make the per-bucket table smaller for ordinary cards.
+BUCKET_MINUTES = 60
+
+
+def _with_buckets(tx: DataFrame, bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
+    """Add the (date, slot) time bucket and the zone-free instant of each row."""
     ts = F.col(TS)
-    return tx.withColumns({"date": F.to_date(ts), "hour": F.hour(ts).cast("int"),
+    minute_of_day = F.hour(ts) * 60 + F.minute(ts)
+    return tx.withColumns({"date": F.to_date(ts),
+                           "slot": F.floor(minute_of_day / bucket_minutes).cast("int"),
                            "us": epoch_micros(ts)})
 
 
 def _gaps_within_buckets(bucketed: DataFrame) -> DataFrame:
     """Whole-minute gap to the previous row of the same card and time bucket."""
-    w = Window.partitionBy(CARD, "date", "hour").orderBy("us")
+    w = Window.partitionBy(CARD, "date", "slot").orderBy("us")
     return bucketed.withColumn("gap", whole_minutes_between(F.lag("us").over(w), F.col("us")))
 
 
 def _bucket_table(with_gaps: DataFrame) -> DataFrame:
-    """One row per (card, date, hour) with its first and last instant and gap sums.
+    """One row per (card, date, slot) with its first and last instant and gap sums.
 
     Grouped on the same keys as the window before it, so it reuses that
     window's shuffle.
     """
-    return with_gaps.groupBy(CARD, "date", "hour").agg(
+    return with_gaps.groupBy(CARD, "date", "slot").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(AMOUNT).alias("amount"),
         F.min("us").alias("first_us"),
@@ -94,25 +103,25 @@ def _gaps_across_buckets(buckets: DataFrame) -> DataFrame:
     The null-time bucket sorts first and carries no instant, so the first timed
     bucket gets no gap.
     """
-    w = Window.partitionBy(CARD).orderBy("date", "hour")
+    w = Window.partitionBy(CARD).orderBy("date", "slot")
     return buckets.withColumn(
         "cross_gap", whole_minutes_between(F.lag("last_us").over(w), F.col("first_us")))
 
 
-def transaction_gaps(tx: DataFrame) -> DataFrame:
+def transaction_gaps(tx: DataFrame, bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Whole minutes since the same card's previous transaction, for every row.
 
     Null for a card's first timed row and for rows without a time; equal times
     give 0 except for the one row that carries the gap from the earlier time.
     """
-    rows = _gaps_within_buckets(_with_buckets(tx))
+    rows = _gaps_within_buckets(_with_buckets(tx, bucket_minutes))
     prev = (_gaps_across_buckets(_bucket_table(rows))
             .select(F.coalesce(F.col(CARD), F.lit("")).alias("_ck"),
-                    F.col(CARD).isNull().alias("_cn"), "date", "hour",
+                    F.col(CARD).isNull().alias("_cn"), "date", "slot",
                     F.col("cross_gap").alias("_bucket_gap")))
     rows = rows.withColumns({"_ck": F.coalesce(F.col(CARD), F.lit("")),
                              "_cn": F.col(CARD).isNull()})
-    joined = rows.join(prev, ["_ck", "_cn", "date", "hour"], "left")
+    joined = rows.join(prev, ["_ck", "_cn", "date", "slot"], "left")
     return joined.select(
         CARD, TS, LABEL,
         F.when(F.col("us").isNotNull(), F.coalesce("gap", "_bucket_gap")).cast("long")
@@ -233,15 +242,15 @@ def label_conflicts(tx: DataFrame) -> DataFrame:
             .filter((F.col("business_rows") > 0) & (F.col("consumer_rows") > 0)))
 
 
-def card_activity(tx: DataFrame) -> DataFrame:
+def card_activity(tx: DataFrame, bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Daily statistics and the mean gap per card, from the time-bucket table.
 
-    Shuffles the rows once on (card, date, hour) and the bucket table once on
+    Shuffles the rows once on (card, date, slot) and the bucket table once on
     the card; the window across buckets, the day-level and the card-level
     aggregates all reuse that second partitioning.
     """
     buckets = _gaps_across_buckets(_bucket_table(_gaps_within_buckets(
-        _with_buckets(tx.select(CARD, TS, AMOUNT)))))
+        _with_buckets(tx.select(CARD, TS, AMOUNT), bucket_minutes))))
     days = buckets.groupBy(CARD, "date").agg(
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("daily_amount"),
         F.sum("n").alias("daily_tx_count"),

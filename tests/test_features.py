@@ -236,3 +236,13 @@ def test_profile_invariants_on_odd_tables(spark, data_root):
     assert (named["max_tx_per_day"] <= named["tx_count"]).all()
     assert f["card_number"].is_unique and f["card_number"].isna().sum() <= 1
     assert f.drop(columns=["card_number"]).notna().all().all()
+
+
+@pytest.mark.parametrize("minutes", [1, 60, 1440])
+def test_gap_bucket_width_does_not_change_results(spark, data_root, minutes):
+    from cardwise.plans.tables import read_labeled
+
+    tx = read_labeled(spark, os.path.join(data_root, "odd"))
+    a = feat.card_activity(tx, bucket_minutes=minutes).toPandas()
+    b = feat.card_activity(tx).toPandas()
+    assert_same_rows(a, b)
