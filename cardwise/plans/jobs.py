@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwise.functions.columns import CARD, LABEL, TS
 from cardwise.operators import features as feat
 from cardwise.plans.feature_job import read_features, write_features
-from cardwise.plans.tables import BUSINESS, CONSUMER, read_labeled, read_sources, read_table, table_path
+from cardwise.plans.tables import BUSINESS, CONSUMER, read_labeled, read_sources, table_path
 from cardwise.sources.storage import stage_path
 from cardwise.sources.transactions import (
     assert_sources_complete, labeled_transactions, source_schema_check, source_totals,
@@ -131,7 +131,3 @@ def feature_table_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame
     path = stage_path(spark, "feature_table_roundtrip")
     write_features(features_of(spark, data_dir), path)
     return read_features(spark, path)
-
-
-def read_model_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "model_nodes"), read_table(spark, data_dir, "model_info")

@@ -15,16 +15,14 @@ from pyspark.sql import functions as F
 from cardwise.functions.columns import CARD, LABEL, MODEL_INPUTS
 from cardwise.operators import boosting, scoring
 from cardwise.operators.boosting import BoostParams
-from cardwise.operators.features import card_features
 from cardwise.operators.folds import assign_folds
 from cardwise.plans import training
-from cardwise.plans.feature_job import read_features, write_features
+from cardwise.plans.feature_job import build_features, read_features
 from cardwise.plans.jobs import features_of
 from cardwise.plans.model_jobs import explain_model
 from cardwise.plans.tables import BUSINESS, CONSUMER, table_path
 from cardwise.sources.model_store import NODE_COLUMNS, read_model
 from cardwise.sources.storage import cut_lineage, stage_path
-from cardwise.sources.transactions import labeled_transactions, scan_transactions
 
 log = logging.getLogger(__name__)
 
@@ -123,9 +121,7 @@ def run_stages(spark: SparkSession, business_path: str, consumer_path: str, step
     feature_path, model_path = stage_path(spark, "feature_table"), stage_path(spark, "model")
     report = []
     if "features" in steps:
-        tx = labeled_transactions(scan_transactions(spark, business_path, "business"),
-                                  scan_transactions(spark, consumer_path, "consumer"))
-        n = write_features(card_features(tx), feature_path)
+        _, n = build_features(spark, business_path, consumer_path, feature_path)
         report.append(("features", feature_path, n))
     if "train" in steps:
         summary, cv = training.train_classifier(

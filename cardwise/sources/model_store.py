@@ -13,7 +13,6 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NODE_COLUMNS = ["tree", "node", "feature", "threshold", "left_child", "right_child", "value", "cover"]
@@ -183,7 +182,3 @@ def read_model(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
 def dedupe_nodes(nodes: DataFrame) -> DataFrame:
     """One row per (tree, node): repeated node rows are copies of each other."""
     return nodes.dropDuplicates(["tree", "node"])
-
-
-def with_split_counts(nodes: DataFrame) -> DataFrame:
-    return dedupe_nodes(nodes).filter(F.col("feature").isNotNull())
