@@ -140,12 +140,27 @@ def daily_totals(tx: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("daily_tx_count")))
 
 
+def exact_count_stddev(count: str) -> Column:
+    """Sample standard deviation of integer counts, computed exactly.
+
+    The sums of counts and of their squares are exact integers whatever the
+    order of aggregation, so n * sum(c^2) - sum(c)^2 is exact and the result
+    is rounded once: equal count patterns always give the same value, on
+    every partitioning. Null with fewer than two counts.
+    """
+    c = F.col(count).cast("decimal(38,0)")
+    n = F.count(F.lit(1)).cast("decimal(38,0)")
+    numerator = (n * F.sum(c * c) - F.sum(c) * F.sum(c)).cast("double")
+    denominator = (n * (n - 1)).cast("double")
+    return F.when(n >= 2, F.sqrt(numerator / denominator))
+
+
 def _daily_stat_columns(amount: str = "daily_amount", count: str = "daily_tx_count") -> list[Column]:
     return [
         F.max(not_nan(amount)).alias("max_daily_amount"),
         F.avg(amount).alias("mean_daily_amount"),
         F.max(count).cast("long").alias("max_tx_per_day"),
-        F.stddev_samp(count).alias("daily_tx_count_std"),
+        exact_count_stddev(count).alias("daily_tx_count_std"),
         F.count(F.lit(1)).alias("active_days"),
     ]
 

@@ -56,7 +56,10 @@ dstats AS (
            max(daily_amount) FILTER (WHERE NOT isnan(daily_amount)) AS max_daily_amount,
            avg(daily_amount) AS mean_daily_amount,
            CAST(max(daily_tx_count) AS BIGINT) AS max_tx_per_day,
-           stddev_samp(daily_tx_count) AS daily_tx_count_std,
+           CASE WHEN count(*) >= 2 THEN sqrt(
+               CAST(count(*) * sum(CAST(daily_tx_count AS HUGEINT) * daily_tx_count)
+                    - sum(CAST(daily_tx_count AS HUGEINT)) * sum(CAST(daily_tx_count AS HUGEINT)) AS DOUBLE)
+               / CAST(count(*) * (count(*) - 1) AS DOUBLE)) END AS daily_tx_count_std,
            CAST(count(*) AS BIGINT) AS active_days
     FROM daily GROUP BY card_number
 )"""
@@ -167,3 +170,23 @@ SELECT card_number, target, tx_count, amount_sum, amount_mean, amount_max, amoun
        mean_daily_amount, max_tx_per_day, daily_tx_count_std, active_days, mcc_diversity_index,
        spend_velocity_per_active_day
 FROM features"""
+
+# Presence and type of the ten required columns in each file, in Spark's type names.
+SOURCE_SCHEMA_CHECK_SQL = """
+WITH required(column_name, pos) AS (
+    VALUES ('card_number', 1), ('transaction_timestamp', 2), ('transaction_amount_kzt', 3), ('mcc', 4),
+           ('merchant_id', 5), ('channel', 6), ('country', 7), ('tokenized', 8), ('is_recurring', 9),
+           ('bank_name', 10)
+),
+found AS (
+    SELECT 'business' AS source, column_name, column_type FROM (DESCRIBE business_transactions)
+    UNION ALL
+    SELECT 'consumer', column_name, column_type FROM (DESCRIBE consumer_transactions)
+),
+sources(source) AS (VALUES ('business'), ('consumer'))
+SELECT s.source, r.column_name, f.column_name IS NOT NULL AS present,
+       CASE f.column_type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+            WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'BIGINT' THEN 'bigint'
+            WHEN 'INTEGER' THEN 'int' ELSE lower(f.column_type) END AS data_type
+FROM sources s CROSS JOIN required r
+LEFT JOIN found f ON f.source = s.source AND f.column_name = r.column_name"""

@@ -178,3 +178,47 @@ totals AS (
 SELECT feature, (sum(ar) FILTER (WHERE target = 1) - n_pos * (n_pos + 1) / 2.0) / (n_pos * n_neg) AS auc,
        feature IN ({", ".join(f"'{c}'" for c in MODEL_INPUTS)}) AS in_model
 FROM ranks JOIN totals USING (feature) GROUP BY feature, n_pos, n_neg"""
+
+MODEL_ROUNDTRIP_SQL = "SELECT DISTINCT tree, node, feature, threshold, left_child, right_child, value, cover FROM model_nodes"
+
+# Best regularised first split per model input: L1 = L2 = 10, rate 0.03, 20 cards a side.
+ROOT_SPLIT_SEARCH_SQL = _FEATURES_BODY + f""",
+wide AS (SELECT target, {_INPUTS_AS_DOUBLE} FROM features),
+long AS (UNPIVOT wide ON {_INPUT_LIST} INTO NAME feature VALUE value),
+cnt AS (
+    SELECT feature, value, count(*) FILTER (WHERE target = 1) AS pos, count(*) AS n
+    FROM long GROUP BY feature, value
+),
+tot AS (SELECT feature, sum(pos) AS p_all, sum(n) AS n_all FROM cnt GROUP BY feature),
+cum AS (
+    SELECT c.feature, c.value,
+           sum(c.pos) OVER (PARTITION BY c.feature ORDER BY c.value ROWS UNBOUNDED PRECEDING) AS lp,
+           sum(c.n) OVER (PARTITION BY c.feature ORDER BY c.value ROWS UNBOUNDED PRECEDING) AS ln,
+           t.p_all, t.n_all, t.p_all / t.n_all AS m
+    FROM cnt c JOIN tot t USING (feature)
+),
+sums AS (
+    SELECT feature, value, ln, n_all - ln AS rn,
+           ln * m - lp AS gl, ln * m * (1 - m) AS hl,
+           n_all * m - p_all AS ga, n_all * m * (1 - m) AS ha
+    FROM cum
+),
+soft AS (
+    SELECT *, sign(gl) * greatest(abs(gl) - 10, 0) AS tl,
+              sign(ga - gl) * greatest(abs(ga - gl) - 10, 0) AS tr,
+              sign(ga) * greatest(abs(ga) - 10, 0) AS ta
+    FROM sums
+),
+cand AS (
+    SELECT feature, value AS threshold,
+           tl * tl / (hl + 10) + tr * tr / (ha - hl + 10) - ta * ta / (ha + 10) AS gain,
+           CAST(ln AS BIGINT) AS left_count, CAST(rn AS BIGINT) AS right_count,
+           -0.03 * tl / (hl + 10) AS left_value, -0.03 * tr / (ha - hl + 10) AS right_value
+    FROM soft WHERE ln >= 20 AND rn >= 20
+),
+best AS (
+    SELECT * FROM cand WHERE gain > 0
+    QUALIFY row_number() OVER (PARTITION BY feature ORDER BY gain DESC, threshold ASC) = 1
+)
+SELECT t.feature, b.threshold, b.gain, b.left_count, b.right_count, b.left_value, b.right_value
+FROM tot t LEFT JOIN best b USING (feature)"""
