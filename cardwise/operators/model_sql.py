@@ -3,7 +3,9 @@
 The queries run over the views ``business_transactions``,
 ``consumer_transactions``, ``model_nodes`` and ``model_info``. Scoring walks
 each card down every tree with a recursive query: one step per tree level,
-going to left_child when the card's value is <= the threshold.
+going to left_child when the card's value is <= the threshold. A margin adds
+the leaf values left to right in tree order, as the Spark jobs do, so cards
+rounded to 6 decimals rank alike in both.
 """
 
 from cardwise.functions.columns import MODEL_INPUTS
@@ -27,7 +29,7 @@ walk AS (
     JOIN long l ON l.cid = w.cid AND l.feature = n.feature
 ),
 leaf_sum AS (
-    SELECT w.cid, sum(coalesce(n.value, 0)) AS s
+    SELECT w.cid, list_reduce(list(coalesce(n.value, 0) ORDER BY w.tree), lambda a, b: a + b) AS s
     FROM walk w JOIN nodes n ON n.tree = w.tree AND n.node = w.node AND n.feature IS NULL
     GROUP BY w.cid
 ),
@@ -122,10 +124,14 @@ per_tree AS (
     SELECT f.cid, f.target, t.r, coalesce(l.v, 0) AS v
     FROM f CROSS JOIN tree_order t LEFT JOIN leaves l ON l.cid = f.cid AND l.tree = t.tree
 ),
+acc(cid, target, r, s) AS (
+    SELECT cid, target, r, v FROM per_tree WHERE r = 1
+    UNION ALL
+    SELECT a.cid, a.target, a.r + 1, a.s + p.v
+    FROM acc a JOIN per_tree p ON p.cid = a.cid AND p.r = a.r + 1
+),
 cumulative AS (
-    SELECT r AS round, target,
-           round((SELECT init_score FROM model_info) + sum(v) OVER (PARTITION BY cid ORDER BY r), 6) AS s
-    FROM per_tree
+    SELECT r AS round, target, round((SELECT init_score FROM model_info) + s, 6) AS s FROM acc
 ),
 ranks AS (
     SELECT round, target,

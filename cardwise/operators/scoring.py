@@ -43,8 +43,12 @@ def leaf_index(model: TreeModel, x: np.ndarray) -> np.ndarray:
 
 
 def margins(model: TreeModel, x: np.ndarray) -> np.ndarray:
-    """Log-odds margin of each row: initial score plus one leaf per tree."""
-    return model.init_score + model.value[leaf_index(model, x)].sum(axis=1)
+    """Log-odds margin of each row: initial score plus one leaf per tree.
+
+    The leaf values are added left to right in tree order, the same sum as
+    the staged margins after the last tree, so both rank cards identically.
+    """
+    return model.init_score + np.cumsum(model.value[leaf_index(model, x)], axis=1)[:, -1]
 
 
 def _matrix(pdf: pd.DataFrame, names: list[str]) -> np.ndarray:
