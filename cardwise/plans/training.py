@@ -45,7 +45,7 @@ class CrossValidation:
 
 def _tree_models(fitted: DataFrame, names: list[str], model_ids: list[int]) -> dict[int, TreeModel]:
     """Bring the fitted node tables (model-sized) to the Spark driver."""
-    pdf = fitted.toPandas()
+    pdf = fitted.toArrow().to_pandas()
     out = {}
     for m in model_ids:
         part = pdf[pdf["model"] == m]

@@ -138,7 +138,7 @@ def load_model(nodes: DataFrame, info: DataFrame) -> TreeModel:
     if len(meta) != 1:
         raise ModelMissingError(f"expected one row of model metadata, found {len(meta)}")
     row = meta[0]
-    pdf = nodes.select(*NODE_COLUMNS).limit(MAX_MODEL_NODES + 1).toPandas()
+    pdf = nodes.select(*NODE_COLUMNS).limit(MAX_MODEL_NODES + 1).toArrow().to_pandas()
     if len(pdf) > MAX_MODEL_NODES:
         raise ValueError(f"node table exceeds {MAX_MODEL_NODES} rows; not loading it")
     if len(pdf) == 0:
