@@ -190,3 +190,44 @@ SELECT s.source, r.column_name, f.column_name IS NOT NULL AS present,
             WHEN 'INTEGER' THEN 'int' ELSE lower(f.column_type) END AS data_type
 FROM sources s CROSS JOIN required r
 LEFT JOIN found f ON f.source = s.source AND f.column_name = r.column_name"""
+
+# Per file and text column: rows, nulls, padded values, distinct values and
+# distinct values that equal another one after trimming and lower-casing.
+SOURCE_QUALITY_SQL = """
+WITH long AS (
+    SELECT 'business' AS source, column_name, value
+    FROM (UNPIVOT (SELECT card_number, mcc, merchant_id, channel, country, bank_name FROM business_transactions)
+          ON card_number, mcc, merchant_id, channel, country, bank_name
+          INTO NAME column_name VALUE value) 
+    UNION ALL
+    SELECT 'consumer', column_name, value
+    FROM (UNPIVOT (SELECT card_number, mcc, merchant_id, channel, country, bank_name FROM consumer_transactions)
+          ON card_number, mcc, merchant_id, channel, country, bank_name
+          INTO NAME column_name VALUE value)
+),
+counted AS (
+    SELECT source, column_name, count(*) AS non_null, count(DISTINCT value) AS distinct_values,
+           count(*) FILTER (WHERE value <> trim(value)) AS padded_rows
+    FROM long GROUP BY source, column_name
+),
+spellings AS (
+    SELECT source, column_name, lower(trim(value)) AS normal, count(DISTINCT value) AS k
+    FROM long GROUP BY source, column_name, lower(trim(value))
+),
+variants AS (
+    SELECT source, column_name, sum(CASE WHEN k > 1 THEN k ELSE 0 END) AS variant_values
+    FROM spellings GROUP BY source, column_name
+),
+sizes AS (
+    SELECT 'business' AS source, count(*) AS rows FROM business_transactions
+    UNION ALL SELECT 'consumer', count(*) FROM consumer_transactions
+),
+names(column_name) AS (VALUES ('card_number'), ('mcc'), ('merchant_id'), ('channel'), ('country'), ('bank_name'))
+SELECT z.source, n.column_name, CAST(z.rows AS BIGINT) AS rows,
+       CAST(z.rows - coalesce(c.non_null, 0) AS BIGINT) AS null_rows,
+       CAST(coalesce(c.padded_rows, 0) AS BIGINT) AS padded_rows,
+       CAST(coalesce(c.distinct_values, 0) AS BIGINT) AS distinct_values,
+       CAST(coalesce(v.variant_values, 0) AS BIGINT) AS variant_values
+FROM sizes z CROSS JOIN names n
+LEFT JOIN counted c ON c.source = z.source AND c.column_name = n.column_name
+LEFT JOIN variants v ON v.source = z.source AND v.column_name = n.column_name"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwise.functions.columns import CARD, LABEL, TS
 from cardwise.operators import features as feat
+from cardwise.operators.quality import source_quality
 from cardwise.plans.feature_job import read_features, write_features
 from cardwise.plans.tables import BUSINESS, CONSUMER, read_labeled, read_sources, table_path
 from cardwise.sources.storage import stage_path
@@ -45,6 +46,12 @@ def source_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_totals(business, consumer)
 
 
+def source_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, padded values and case or space variants per file and text column."""
+    business, consumer = read_sources(spark, data_dir)
+    return source_quality({"business": business, "consumer": consumer})
+
+
 # --------------------------------------------------------------------------- row level
 
 def time_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:

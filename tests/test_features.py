@@ -112,6 +112,7 @@ def test_missing_column_is_named(spark):
 QUERIES = [
     ("labeled_transactions", jobs.labeled_transactions_job, features_sql.LABELED_TRANSACTIONS_SQL),
     ("source_totals", jobs.source_totals_job, features_sql.SOURCE_TOTALS_SQL),
+    ("source_quality", jobs.source_quality_job, features_sql.SOURCE_QUALITY_SQL),
     ("transaction_flags", jobs.transaction_flags_job, features_sql.TRANSACTION_FLAGS_SQL),
     ("amount_stats", jobs.amount_stats_job, features_sql.AMOUNT_STATS_SQL),
     ("distinct_counts", jobs.distinct_counts_job, features_sql.DISTINCT_COUNTS_SQL),
