@@ -80,7 +80,7 @@ def cross_validate(design: DataFrame, params: BoostParams = BoostParams(), k: in
                                     lambda m: m != F.col("fold"))))
     fitted = cut_lineage(boosting.fit_models(training, names, edges, params, method))
     models = _tree_models(fitted, names, list(range(k + 1)))
-    staged = cut_lineage(staged_by_fold(design, {f: models[f] for f in range(k)}))
+    staged = staged_by_fold(design, {f: models[f] for f in range(k)})
     aucs = ranking.roc_auc(staged.withColumn("rank_score", F.round("margin", 6)), "rank_score",
                            groups=["fold", "round"], fail_on_one_class=False)
     best = ranking.early_stopping(aucs.select("fold", "round", "auc"), patience, groups=["fold"])
@@ -90,9 +90,15 @@ def cross_validate(design: DataFrame, params: BoostParams = BoostParams(), k: in
         best.join(counts, "fold")
         .select("fold", (F.lit(total) - F.col("n_valid")).cast("long").alias("n_train"),
                 F.col("n_valid").cast("long"), "best_round", "best_auc"))
-    oof = (staged.join(fold_rounds.select("fold", F.col("best_round").alias("round")), ["fold", "round"])
-           .select(CARD, LABEL, "fold", "margin",
-                   (1 / (1 + F.exp(-F.col("margin")))).alias("probability")))
+    # each held-out card scored by its fold model cut to the kept round: the same
+    # left-to-right leaf sum as its staged margin at that round
+    kept = {int(r["fold"]): int(r["best_round"]) for r in fold_rounds.collect()}
+    oof = None
+    for f in range(k):
+        part = scoring.score_cards(design.filter(F.col("fold") == f),
+                                   models[f].first_trees(kept[f])).withColumn("fold", F.lit(f))
+        oof = part if oof is None else oof.unionByName(part)
+    oof = cut_lineage(oof.select(CARD, LABEL, "fold", "margin", "probability"))
     return CrossValidation(design, fitted, models, aucs, fold_rounds, oof, k, params)
 
 

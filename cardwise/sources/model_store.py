@@ -9,7 +9,7 @@ is within a model-sized bound.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +73,10 @@ class TreeModel:
     def n_trees(self) -> int:
         return len(self.roots)
 
+    def first_trees(self, n: int) -> "TreeModel":
+        """The same model truncated to its first n trees."""
+        return replace(self, roots=self.roots[:n], tree_ids=self.tree_ids[:n])
+
 
 def model_from_pandas(nodes, feature_names: list[str], init_score: float, **meta) -> TreeModel:
     """Flatten a node table (pandas) into a TreeModel."""
