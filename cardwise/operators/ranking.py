@@ -131,11 +131,16 @@ def roc_auc(df: DataFrame, score: str, label: str = LABEL, groups: Sequence[str]
 
 
 def pr_curve(scored: DataFrame, rank_col: str = "rank_score", prob_col: str = "probability",
-             label: str = LABEL, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+             label: str = LABEL, n_buckets: int = DEFAULT_BUCKETS,
+             ranked: DataFrame | None = None) -> DataFrame:
     """Precision and recall at every distinct ranking score, predicting 1 when a
-    card ranks at or above the threshold; threshold is the probability there."""
+    card ranks at or above the threshold; threshold is the probability there.
+
+    ``ranked`` may pass in the ranked counts of the same scores (from
+    ranked_counts), to share them with an AUC of those scores.
+    """
     thresholds = scored.groupBy(rank_col).agg(F.min(prob_col).alias("threshold"))
-    ranked = ranked_counts(scored, [], rank_col, label, n_buckets)
+    ranked = ranked if ranked is not None else ranked_counts(scored, [], rank_col, label, n_buckets)
     tp = F.col("pos_above") + F.col("pos")
     fp = F.col("n_neg") - F.col("neg_below")
     precision = tp / (tp + fp).cast("double")

@@ -133,8 +133,10 @@ def train_classifier(spark: SparkSession, features: DataFrame, model_path: str,
     oof = cv.oof
     for row in cv.fold_rounds.orderBy("fold").collect():
         log.info("fold %d: best round %d, held-out AUC %.6f", row["fold"], row["best_round"], row["best_auc"])
-    best = oof_threshold(oof).first()
-    auc = ranking.roc_auc(oof.withColumn("rank_score", F.round("margin", 6)), "rank_score").first()
+    scored = oof.withColumn("rank_score", F.round("margin", 6))
+    ranked = ranking.ranked_counts(scored, [], "rank_score")  # shared by threshold and AUC
+    best = ranking.best_f1_threshold(ranking.pr_curve(scored, ranked=ranked)).first()
+    auc = ranking.auc_from_counts(ranked, []).first()
     final = boosting.model_nodes(cv.fitted, k)
     info = info_frame(spark, model_id, names, cv.models[k].init_score, params.n_rounds,
                       best["threshold"], params.as_info())
