@@ -213,8 +213,10 @@ def attribution_summary(attributions: DataFrame) -> DataFrame:
     per = attributions.groupBy("feature").agg(
         F.avg(F.abs(c)).alias("mean_abs_contribution"), F.avg(c).alias("mean_contribution"),
         F.min(c).alias("min_contribution"), F.max(c).alias("max_contribution"),
-        F.corr(v, c).alias("_corr"), F.stddev_pop(v).alias("_sv"), F.stddev_pop(c).alias("_sc"))
-    corr = F.when((F.col("_sv") > 0) & (F.col("_sc") > 0), F.col("_corr"))
+        F.covar_pop(v, c).alias("_cov"), F.stddev_pop(v).alias("_sv"), F.stddev_pop(c).alias("_sc"))
+    # Pearson correlation, divided only when neither side is constant
+    corr = F.when((F.col("_sv") > 0) & (F.col("_sc") > 0),
+                  F.try_divide(F.col("_cov"), F.col("_sv") * F.col("_sc")))
     # one row per feature: a single small window ranks them
     rank = F.row_number().over(Window.orderBy(F.desc("mean_abs_contribution"), "feature"))
     return per.select("feature", rank.cast("int").alias("rank"), "mean_abs_contribution",

@@ -186,3 +186,16 @@ def test_sample_is_repeatable_and_exact(spark, data_root):
     b = {r[0] for r in inspection.sample_cards(features.repartition(5), 20, 42).select("card_number").collect()}
     c = {r[0] for r in inspection.sample_cards(features, 20, 7).select("card_number").collect()}
     assert a == b and len(a) == 20 and a != c
+
+
+def test_summary_of_an_unused_input_has_null_correlation(spark):
+    m = model_from_pandas(NODES, NAMES + ["unused"], 0.0)
+    rows = [(f"c{i}", 0, float(a), float(b), float(i)) for i, (a, b) in enumerate(X)]
+    design = spark.createDataFrame(rows, "card_number string, target int, amount_mean double, "
+                                         "tx_count double, unused double")
+    summary = {r["feature"]: r for r in
+               attribution.attribution_summary(attribution.feature_attributions(design, m)).collect()}
+    assert summary["unused"]["value_contribution_corr"] is None
+    assert summary["unused"]["mean_abs_contribution"] == 0
+    assert summary["amount_mean"]["rank"] == 1
+    assert summary["amount_mean"]["mean_contribution"] == pytest.approx(np.mean([s[0] for s in SHAP]))
