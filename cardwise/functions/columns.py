@@ -92,16 +92,25 @@ def distinct_with_null(x: str | Column) -> Column:
 _BEFORE_ANY_TIME = -(2 ** 60)
 
 
+def label_order_key(ts: str = TS, label: str = LABEL) -> Column:
+    """Per-row sortable long ``2 * instant + (1 - label)``: its minimum over a
+    card's rows picks the earliest instant (a null time first) and, among
+    equal instants, label 1."""
+    instant = F.coalesce(epoch_micros(ts), F.lit(_BEFORE_ANY_TIME))
+    return instant * 2 + (1 - F.col(label).cast("long"))
+
+
+def label_from_key(min_key: Column) -> Column:
+    """The label encoded in the minimum of label_order_key."""
+    return (1 - F.pmod(min_key, F.lit(2))).cast("byte")
+
+
 def earliest_label(ts: str = TS, label: str = LABEL) -> Column:
     """Label of the earliest row: null time first, business wins a tie.
 
-    Each row gets the sortable long ``2 * instant + (1 - label)``, so the
-    minimum picks the earliest instant and, among equal instants, label 1. A
-    fixed-width key keeps the aggregate on the hash-based path.
+    A fixed-width long key keeps the aggregate on the hash-based path.
     """
-    instant = F.coalesce(epoch_micros(ts), F.lit(_BEFORE_ANY_TIME))
-    key = instant * 2 + (1 - F.col(label).cast("long"))
-    return (1 - F.pmod(F.min(key), F.lit(2))).cast("byte")
+    return label_from_key(F.min(label_order_key(ts, label)))
 
 
 def format_percent(p: str | Column) -> Column:

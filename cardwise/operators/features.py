@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from cardwise.functions.columns import (
     AMOUNT, CARD, FEATURE_TABLE_COLUMNS, HOME_COUNTRY, LABEL, NIGHT_END_HOUR, ONLINE_CHANNEL, TS,
-    WATCHED_CATEGORIES, distinct_with_null, earliest_label, epoch_micros, iso_weekday, not_nan,
-    share_of_rows, whole_minutes_between,
+    WATCHED_CATEGORIES, distinct_with_null, earliest_label, epoch_micros, iso_weekday,
+    label_from_key, label_order_key, not_nan, share_of_rows, whole_minutes_between,
 )
 
 DAILY_COLUMNS = ["max_daily_amount", "mean_daily_amount", "max_tx_per_day",
@@ -79,20 +79,23 @@ def _gaps_within_buckets(bucketed: DataFrame) -> DataFrame:
     return bucketed.withColumn("gap", whole_minutes_between(F.lag("us").over(w), F.col("us")))
 
 
-def _bucket_table(with_gaps: DataFrame) -> DataFrame:
+def _bucket_table(with_gaps: DataFrame, with_rows: bool = False) -> DataFrame:
     """One row per (card, date, slot) with its first and last instant and gap sums.
 
-    Grouped on the same keys as the window before it, so it reuses that
-    window's shuffle.
+    With ``with_rows``, also the mergeable row aggregates of the bucket
+    (amount count, NaN-skipping maximum, population variance, label key and
+    the three flag counts). Grouped on the same keys as the window before it,
+    so it reuses that window's shuffle.
     """
-    return with_gaps.groupBy(CARD, "date", "slot").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(AMOUNT).alias("amount"),
-        F.min("us").alias("first_us"),
-        F.max("us").alias("last_us"),
-        F.sum("gap").alias("gap_sum"),
-        F.count("gap").alias("gap_n"),
-    )
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(AMOUNT).alias("amount"),
+            F.min("us").alias("first_us"), F.max("us").alias("last_us"),
+            F.sum("gap").alias("gap_sum"), F.count("gap").alias("gap_n")]
+    if with_rows:
+        aggs += [F.count(AMOUNT).alias("amt_n"), F.max(not_nan(AMOUNT)).alias("amt_max"),
+                 F.var_pop(AMOUNT).alias("amt_var"), F.min("_label_key").alias("label_key"),
+                 F.count_if("_mcc_hit").alias("mcc_hits"), F.count_if("_night").alias("night_hits"),
+                 F.count_if("_recurring").alias("recurring_hits")]
+    return with_gaps.groupBy(CARD, "date", "slot").agg(*aggs)
 
 
 def _gaps_across_buckets(buckets: DataFrame) -> DataFrame:
@@ -264,19 +267,69 @@ def card_activity(tx: DataFrame, bucket_minutes: int = BUCKET_MINUTES) -> DataFr
     the card; the window across buckets, the day-level and the card-level
     aggregates all reuse that second partitioning.
     """
+    return _activity(tx.select(CARD, TS, AMOUNT), bucket_minutes)
+
+
+def _activity(rows: DataFrame, bucket_minutes: int, with_rows: bool = False) -> DataFrame:
     buckets = _gaps_across_buckets(_bucket_table(_gaps_within_buckets(
-        _with_buckets(tx.select(CARD, TS, AMOUNT), bucket_minutes))))
-    days = buckets.groupBy(CARD, "date").agg(
+        _with_buckets(rows, bucket_minutes)), with_rows))
+    day_aggs = [
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("daily_amount"),
         F.sum("n").alias("daily_tx_count"),
         (F.coalesce(F.sum("gap_sum"), F.lit(0)) + F.coalesce(F.sum("cross_gap"), F.lit(0)))
         .alias("gap_sum"),
         (F.sum("gap_n") + F.count("cross_gap")).alias("gap_n"),
-    )
-    return days.groupBy(CARD).agg(
-        *_daily_stat_columns(),
-        F.try_divide(F.sum("gap_sum").cast("double"), F.sum("gap_n")).alias("mean_time_diff_mins"),
-    )
+    ]
+    card_aggs = [*_daily_stat_columns(),
+                 F.try_divide(F.sum("gap_sum").cast("double"), F.sum("gap_n")).alias("mean_time_diff_mins")]
+    if with_rows:
+        # Chan et al.'s parallel variance: each bucket's squared deviations about
+        # the card mean are its own plus n_b (mean_b - mean)^2. The card totals
+        # come from a window over the card, on the partitioning already in place.
+        whole = Window.partitionBy(CARD)
+        card_mean = F.try_divide(F.sum("amount").over(whole), F.sum("amt_n").over(whole))
+        bucket_mean = F.try_divide(F.col("amount"), F.col("amt_n"))
+        buckets = buckets.withColumn(
+            "amt_dev", F.col("amt_var") * F.col("amt_n")
+            + F.col("amt_n") * (bucket_mean - card_mean) * (bucket_mean - card_mean))
+        day_aggs += [F.sum("amount").alias("raw_amount"), F.sum("amt_n").alias("amt_n"),
+                     F.max("amt_max").alias("amt_max"), F.sum("amt_dev").alias("amt_dev"),
+                     F.min("label_key").alias("label_key"), F.sum("mcc_hits").alias("mcc_hits"),
+                     F.sum("night_hits").alias("night_hits"),
+                     F.sum("recurring_hits").alias("recurring_hits")]
+        tx_count = F.sum("daily_tx_count")
+        amt_n = F.sum("amt_n")
+        card_aggs += [
+            label_from_key(F.min("label_key")).alias(LABEL),
+            tx_count.cast("long").alias("tx_count"),
+            F.coalesce(F.sum("raw_amount"), F.lit(0.0)).alias("amount_sum"),
+            F.try_divide(F.sum("raw_amount"), amt_n).alias("amount_mean"),
+            F.max("amt_max").alias("amount_max"),
+            F.when(amt_n >= 2, F.sqrt(F.try_divide(F.sum("amt_dev"), amt_n - 1))).alias("amount_std"),
+            (F.sum("mcc_hits") / tx_count).alias("mcc_7311_share"),
+            (F.sum("night_hits") / tx_count).alias("night_tx_share"),
+            (F.sum("recurring_hits") / tx_count).alias("recurring_share"),
+        ]
+    days = buckets.groupBy(CARD, "date").agg(*day_aggs)
+    return days.groupBy(CARD).agg(*card_aggs)
+
+
+def card_rows_and_activity(tx: DataFrame, codes: Sequence[str] = WATCHED_CATEGORIES,
+                           end_hour: int = NIGHT_END_HOUR,
+                           bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
+    """The row-level card aggregates (label, amounts, shares) together with the
+    daily statistics and the mean gap, from one shuffle of the rows.
+
+    The per-row flags the shares need are computed before the shuffle, so
+    only a few narrow columns travel; every row aggregate merges from
+    (card, date, slot) buckets to days to cards.
+    """
+    rows = tx.select(CARD, TS, AMOUNT,
+                     label_order_key().alias("_label_key"),
+                     F.col("mcc").isin(list(codes)).alias("_mcc_hit"),
+                     (F.hour(TS) < F.lit(end_hour)).alias("_night"),
+                     F.col("is_recurring").cast("boolean").alias("_recurring"))
+    return _activity(rows, bucket_minutes, with_rows=True)
 
 
 def mean_gap(tx: DataFrame) -> DataFrame:
@@ -333,15 +386,16 @@ def card_features(tx: DataFrame, codes: Sequence[str] = WATCHED_CATEGORIES,
                   end_hour: int = NIGHT_END_HOUR) -> DataFrame:
     """Labeled transactions to one profile row per card (20 columns).
 
-    Three grouped branches over the same scan, each skew-safe: the row-level
-    aggregates (pre-aggregated map-side), the exact distinct counts (deduped on
-    (card, value) pairs) and the time-bucket activity branch; they are stitched
-    per card. Keeping the distinct counts apart stops Spark from carrying every
-    other aggregate buffer through its distinct-count expansion. Like a left join of the daily statistics on a
+    Two grouped branches, each skew-safe: the time-bucket branch (one shuffle
+    of narrow rows by (card, date, slot), carrying every mergeable row
+    aggregate along with the daily statistics and gaps) and the exact distinct
+    counts (deduped on (card, value) pairs); they are stitched per card.
+    Keeping the distinct counts apart stops Spark from carrying every other
+    aggregate buffer through its distinct-count expansion. Like a left join of the daily statistics on a
     non-null key, the null card gets 0 in the daily columns and in the spend per
     active day.
     """
-    stitched = stitch_by_card(card_profile(tx, codes, end_hour), distinct_counts(tx), card_activity(tx))
+    stitched = stitch_by_card(card_rows_and_activity(tx, codes, end_hour), distinct_counts(tx))
     masked = ratio_features(stitched).withColumns({
         c: F.when(F.col(CARD).isNotNull(), F.col(c))
         for c in DAILY_COLUMNS + ["spend_velocity_per_active_day"]})
