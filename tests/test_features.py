@@ -247,3 +247,14 @@ def test_gap_bucket_width_does_not_change_results(spark, data_root, minutes):
     a = feat.card_activity(tx, bucket_minutes=minutes).toPandas()
     b = feat.card_activity(tx).toPandas()
     assert_same_rows(a, b)
+
+
+def test_bucket_merged_aggregates_equal_single_pass_aggregates(spark, data_root):
+    from cardwise.plans.tables import read_labeled
+
+    tx = read_labeled(spark, os.path.join(data_root, "odd"))
+    columns = ["card_number", "target", "tx_count", "amount_sum", "amount_mean", "amount_max",
+               "amount_std", "mcc_7311_share", "night_tx_share", "recurring_share"]
+    single = feat.card_profile(tx).select(*columns).toPandas()
+    merged = feat.card_rows_and_activity(tx).select(*columns).toPandas()
+    assert_same_rows(merged, single)
