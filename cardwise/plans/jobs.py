@@ -74,50 +74,62 @@ def transaction_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- per card
 
 def amount_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card: row count, and sum, mean, NaN-skipping maximum and sample deviation of amounts."""
     return feat.amount_stats(read_labeled(spark, data_dir))
 
 
 def distinct_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card: exact distinct merchants and categories, null counted as a value."""
     return feat.distinct_counts(read_labeled(spark, data_dir))
 
 
 def approx_merchant_nunique_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card: a sketch estimate of distinct merchants, null counted as one."""
     return feat.approx_merchant_nunique(read_labeled(spark, data_dir))
 
 
 def category_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card: share of rows in the advertising category 7311."""
     return feat.category_share(read_labeled(spark, data_dir))
 
 
 def night_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card: share of rows stamped before 06:00 on the stored clock."""
     return feat.night_share(read_labeled(spark, data_dir))
 
 
 def recurring_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card: share of rows marked recurring."""
     return feat.recurring_share(read_labeled(spark, data_dir))
 
 
 def mean_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card: mean of the truncated whole-minute gaps between consecutive rows."""
     return feat.mean_gap(read_labeled(spark, data_dir))
 
 
 def daily_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card and calendar date: spend and row count."""
     return feat.daily_totals(read_labeled(spark, data_dir))
 
 
 def daily_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card: statistics of its daily totals."""
     return feat.daily_stats(feat.daily_totals(read_labeled(spark, data_dir)))
 
 
 def card_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card: the label of its earliest row."""
     return feat.card_label(read_labeled(spark, data_dir))
 
 
 def label_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards found in both files, with their row counts and final label."""
     return feat.label_conflicts(read_labeled(spark, data_dir))
 
 
 def card_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct cards over both files, null counted as one."""
     return feat.card_count(read_labeled(spark, data_dir))
 
 

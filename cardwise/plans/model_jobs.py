@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, TreeModel]:
+    """The folder's saved model: node table, metadata and the loaded arrays."""
     nodes = read_table(spark, data_dir, MODEL_NODES)
     info = read_table(spark, data_dir, MODEL_INFO)
     return nodes, info, load_model(nodes, info)
@@ -94,6 +95,7 @@ def staged_auc(features: DataFrame, model: TreeModel) -> DataFrame:
 
 
 def staged_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC of the saved model after each number of trees."""
     _, _, model = saved_model(spark, data_dir)
     return staged_auc(features_of(spark, data_dir), model)
 
@@ -175,10 +177,12 @@ def feature_attributions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribution_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model input: mean absolute attribution and its rank, direction and spread."""
     return attribution.attribution_summary(feature_attributions_job(spark, data_dir))
 
 
 def attribution_spread_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model input: approximate percentiles of the attributions."""
     return attribution.attribution_spread(feature_attributions_job(spark, data_dir))
 
 
