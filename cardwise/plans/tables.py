@@ -13,10 +13,12 @@ MODEL_INFO = "model_info"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a named table (one Parquet file or folder) in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A named table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -27,5 +29,6 @@ def read_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def read_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both transaction files of a folder, checked, labeled and stacked."""
     business, consumer = read_sources(spark, data_dir)
     return labeled_transactions(business, consumer)
