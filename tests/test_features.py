@@ -258,3 +258,15 @@ def test_bucket_merged_aggregates_equal_single_pass_aggregates(spark, data_root)
     single = feat.card_profile(tx).select(*columns).toPandas()
     merged = feat.card_rows_and_activity(tx).select(*columns).toPandas()
     assert_same_rows(merged, single)
+
+
+def test_merchant_estimate_for_a_card_with_many_merchants(spark):
+    # one invented card with 50,000 distinct merchants over 200,000 rows, plus nulls
+    rows = (spark.range(200_000)
+            .select(F.lit("BIG").alias("card_number"),
+                    F.when(F.col("id") % 1000 == 0, F.lit(None))
+                    .otherwise((F.col("id") % 50_000).cast("string")).alias("merchant_id")))
+    est = feat.approx_merchant_nunique(rows).first()["merchant_estimate"]
+    exact = feat.distinct_counts(rows.withColumn("mcc", F.lit("1"))).first()["merchant_nunique"]
+    assert exact == 50_000 + 1 - 50  # ids that are multiples of 1000 all fall on the null
+    assert abs(est - exact) / exact <= 0.03
