@@ -231,3 +231,13 @@ SELECT z.source, n.column_name, CAST(z.rows AS BIGINT) AS rows,
 FROM sizes z CROSS JOIN names n
 LEFT JOIN counted c ON c.source = z.source AND c.column_name = n.column_name
 LEFT JOIN variants v ON v.source = z.source AND v.column_name = n.column_name"""
+
+# Whole minutes since the card's previous timed row, for every row; null-time
+# rows and each card's first timed row get null.
+TRANSACTION_GAPS_SQL = _LABELED + """
+SELECT card_number, transaction_timestamp, target,
+       CASE WHEN transaction_timestamp IS NOT NULL THEN
+           date_sub('minute', lag(transaction_timestamp) OVER (
+               PARTITION BY card_number ORDER BY transaction_timestamp ASC NULLS FIRST),
+               transaction_timestamp) END AS time_diff_mins
+FROM tx"""

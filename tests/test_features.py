@@ -114,6 +114,7 @@ QUERIES = [
     ("source_totals", jobs.source_totals_job, features_sql.SOURCE_TOTALS_SQL),
     ("source_quality", jobs.source_quality_job, features_sql.SOURCE_QUALITY_SQL),
     ("transaction_flags", jobs.transaction_flags_job, features_sql.TRANSACTION_FLAGS_SQL),
+    ("transaction_gaps", jobs.transaction_gaps_job, features_sql.TRANSACTION_GAPS_SQL),
     ("amount_stats", jobs.amount_stats_job, features_sql.AMOUNT_STATS_SQL),
     ("distinct_counts", jobs.distinct_counts_job, features_sql.DISTINCT_COUNTS_SQL),
     ("category_share", jobs.category_share_job, features_sql.CATEGORY_SHARE_SQL),
