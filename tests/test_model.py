@@ -199,3 +199,21 @@ def test_summary_of_an_unused_input_has_null_correlation(spark):
     assert summary["unused"]["mean_abs_contribution"] == 0
     assert summary["amount_mean"]["rank"] == 1
     assert summary["amount_mean"]["mean_contribution"] == pytest.approx(np.mean([s[0] for s in SHAP]))
+
+
+def test_spot_check_inspection_and_explanation_jobs(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    spots = model_jobs.spot_check_job(spark, folder).toPandas()
+    assert len(spots) == 5 and spots["card_number"].is_unique
+    assert spots["probability_pct"].str.fullmatch(r"\d{1,3}\.\d{2}%").all()
+    report = model_jobs.inspect_model_job(spark, folder).toPandas()
+    assert (report["section"] == "top_feature").sum() == 10
+    assert (report["section"] == "prediction").sum() == 5
+    attrs = model_jobs.explain_model_job(spark, folder)
+    n_cards = model_jobs.features_of(spark, folder).count()
+    assert attrs.count() == 16 * min(1000, n_cards)
+    scored = model_jobs.score_cards_job(spark, folder)
+    sums = attrs.groupBy("card_number").agg((F.sum("contribution") + F.first("base_value")).alias("m"))
+    worst = (scored.join(sums, scored.card_number.eqNullSafe(sums.card_number))
+             .agg(F.max(F.abs(F.col("m") - F.col("margin")))).first()[0])
+    assert worst < 1e-9
