@@ -12,6 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,7 +80,8 @@ def staged_margins(frame: DataFrame, model: TreeModel, carry: tuple[str, ...] =
     """Margin of every row after each number of trees r = 1 .. n_trees.
 
     One output row per input row and round: the carried columns, round and
-    margin.
+    margin. Batches go to and from Arrow without pandas, as the output is
+    n_trees times the input.
     """
     names = model.feature_names
     shipped = frame.sparkSession.sparkContext.broadcast(model)
@@ -86,17 +89,19 @@ def staged_margins(frame: DataFrame, model: TreeModel, carry: tuple[str, ...] =
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in carried]
                        + ["round int", "margin double"])
 
-    def stage(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shipped.value
         rounds = np.arange(1, m.n_trees + 1, dtype=np.int32)
-        for pdf in batches:
-            staged = m.init_score + np.cumsum(m.value[leaf_index(m, _matrix(pdf, names))], axis=1)
-            out = {c: np.repeat(pdf[c].to_numpy(), m.n_trees) for c in carry}
-            out["round"] = np.tile(rounds, len(pdf))
-            out["margin"] = staged.reshape(-1)
-            yield pd.DataFrame(out)
-
-    return frame.select(*dict.fromkeys([*carry, *names])).mapInPandas(stage, schema)
+        for batch in batches:
+            x = np.column_stack([batch.column(n).to_numpy(zero_copy_only=False).astype(np.float64)
+                                 for n in names])
+            staged = m.init_score + np.cumsum(m.value[leaf_index(m, x)], axis=1)
+            arrays = [pa.compute.take(batch.column(c), pa.array(np.repeat(
+                np.arange(batch.num_rows), m.n_trees))) for c in carry]
+            arrays += [pa.array(np.tile(rounds, batch.num_rows)), pa.array(staged.reshape(-1))]
+            yield pa.RecordBatch.from_arrays(arrays, names=[*carry, "round", "margin"])
+
+    return frame.select(*dict.fromkeys([*carry, *names])).mapInArrow(stage, schema)
 
 
 def classify_cards(scored: DataFrame, threshold: float) -> DataFrame:
