@@ -5,6 +5,8 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cardwise.operators import attribution, inspection, ranking, scoring
@@ -217,3 +219,16 @@ def test_spot_check_inspection_and_explanation_jobs(spark, data_root):
     worst = (scored.join(sums, scored.card_number.eqNullSafe(sums.card_number))
              .agg(F.max(F.abs(F.col("m") - F.col("margin")))).first()[0])
     assert worst < 1e-9
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 1), st.integers(-3, 3)), min_size=2, max_size=40)
+       .filter(lambda xs: len({t for t, _ in xs}) == 2))
+def test_auc_property_against_brute_force(spark, pairs):
+    df = spark.createDataFrame([(t, float(s)) for t, s in pairs], "target int, s double")
+    pos = np.array([s for t, s in pairs if t == 1], float)
+    neg = np.array([s for t, s in pairs if t == 0], float)
+    brute = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (
+        len(pos) * len(neg))
+    assert ranking.roc_auc(df, "s").first()["auc"] == pytest.approx(brute)
+    assert ranking.roc_auc(df, "s", n_buckets=4, max_window_scores=0).first()["auc"] == pytest.approx(brute)
