@@ -19,7 +19,8 @@ from itertools import combinations
 from math import factorial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -189,20 +190,21 @@ def feature_attributions(design: DataFrame, model: TreeModel, tables: ShapTables
     shipped = design.sparkSession.sparkContext.broadcast(tables)
     k = len(names)
 
-    def attribute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         t = shipped.value
-        for pdf in batches:
-            x = pdf[names].to_numpy(dtype=np.float64, na_value=np.nan)
+        for batch in batches:
+            x = np.column_stack([batch.column(n).to_numpy(zero_copy_only=False).astype(np.float64)
+                                 for n in names])
             phi = shap_matrix(t, x)
-            yield pd.DataFrame({
-                CARD: np.repeat(pdf[CARD].to_numpy(object), k),
-                "feature": np.tile(np.array(names, object), len(pdf)),
-                "value": x.reshape(-1),
-                "contribution": phi.reshape(-1),
-                "base_value": t.base_value,
-            })
-
-    return design.select(CARD, *names).mapInPandas(
+            n = batch.num_rows
+            cards = pa.compute.take(batch.column(CARD), pa.array(np.repeat(np.arange(n), k)))
+            yield pa.RecordBatch.from_arrays(
+                [cards, pa.array(np.tile(np.array(names, object), n), pa.string()),
+                 pa.array(x.reshape(-1)), pa.array(phi.reshape(-1)),
+                 pa.array(np.full(n * k, t.base_value))],
+                names=[CARD, "feature", "value", "contribution", "base_value"])
+
+    return design.select(CARD, *names).mapInArrow(
         attribute, f"{CARD} string, feature string, value double, contribution double, base_value double")
 
 
