@@ -41,7 +41,7 @@ AROUND = "this work file is was the project copyright 2019 2024 by authors and c
 
 HASH_BITS = 18
 COPIES = 60
-PARAGRAPHS = 20_000
+PARAGRAPHS = 6_000
 CONFIRMED = 0.75
 
 
@@ -93,7 +93,11 @@ def fit_licenses(docs: DataFrame, n: int = PARAGRAPHS, seed: int = 42, folds: in
     other = sample.column("text").to_pylist()
     families = list(TEMPLATES)
     grams = [[np.unique(_terms(pa.array([t]))[2]) for t in TEMPLATES[f]] for f in families]
-    other = [t for t in other if _closest(pa.array([t]), [g for f in grams for g in f])[0] < CONFIRMED]
+    every = [g for family in grams for g in family]
+    _, _, pairs, first = _terms(pa.array(other, pa.string()))
+    touched = np.zeros(len(other), bool)
+    touched[np.searchsorted(first, np.flatnonzero(np.isin(pairs, np.concatenate(every))), "right") - 1] = True
+    other = [t for t, near in zip(other, touched) if not near or _closest(pa.array([t]), every)[0] < CONFIRMED]
     texts, label = list(other), [-1] * len(other)
     for i, family in enumerate(families):
         for t in TEMPLATES[family]:
