@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+FEWEST = 3   # rows that must hold a term before a fit looks at it
+
 
 @dataclass
 class Linear:
@@ -41,7 +43,7 @@ def fit(rows: np.ndarray, terms: np.ndarray, dense: np.ndarray, y: np.ndarray, n
         return Linear(np.zeros(n_terms), np.zeros(dense.shape[1]), 35.0 if rate else -35.0)
     seen = np.bincount(terms, minlength=n_terms)
     score = np.bincount(terms, y[rows] - rate, n_terms) ** 2 / np.maximum(seen, 1)
-    score[seen < 3] = 0
+    score[seen < FEWEST] = 0
     chosen = np.sort(np.argsort(-score, kind="stable")[:n_selected])
     place = np.full(n_terms, -1)
     place[chosen] = np.arange(len(chosen))

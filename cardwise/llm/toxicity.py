@@ -80,12 +80,15 @@ def fit_chain(labelled: DataFrame, categories: list[str], folds: int = 3, penalt
     fold = table.column("fold").to_numpy()
     labels = np.array(table.column("labels").to_pylist(), float).reshape(len(fold), len(categories))
     lists = table.column("terms").combine_chunks()
-    terms = lists.flatten().to_numpy().astype(np.int64)
-    row = np.repeat(np.arange(len(fold)), lists.value_lengths().to_numpy(zero_copy_only=False))
+    terms = lists.flatten().to_numpy()
+    row = np.repeat(np.arange(len(fold), dtype=np.int32), lists.value_lengths().to_numpy(zero_copy_only=False))
+    del table, lists
+    common = np.bincount(terms, minlength=1 << HASH_BITS)[terms] >= linear.FEWEST  # no fit uses the others
+    terms, row = terms[common], row[common]
     models, cuts, earlier = [], [], np.zeros((len(fold), 0))
 
     def fitted(on: np.ndarray, y: np.ndarray) -> linear.Linear:
-        new = np.cumsum(on) - 1
+        new = np.cumsum(on, dtype=np.int32) - 1
         inside = on[row]
         return linear.fit(new[row[inside]], terms[inside], earlier[on], y[on], 1 << HASH_BITS, penalty)
 
