@@ -214,7 +214,8 @@ def approx_merchant_nunique(tx: DataFrame, lg_config_k: int = 14) -> DataFrame:
     (relative error about 1.04 / 2^(lg_config_k / 2), under 1% for 14). The
     sketches merge map-side, so cost does not grow with a card's merchants.
     """
-    est = (F.hll_sketch_estimate(F.hll_sketch_agg("merchant_id", lg_config_k))
+    est = (F.hll_sketch_estimate(F.hll_sketch_agg(
+        F.when(F.col("merchant_id").isNotNull(), F.xxhash64("merchant_id")), lg_config_k))
            + F.max(F.col("merchant_id").isNull().cast("long")))
     return tx.groupBy(CARD).agg(est.cast("long").alias("merchant_estimate"))
 

@@ -3,10 +3,10 @@ curves, best-F1 thresholds and early stopping on AUC by round.
 
 All of them need, for every distinct score, how many positives lie above it
 and how many negatives below it. A plain window over the whole score order
-would put all cards of a group in one task. Instead, scores are cut into
-quantile buckets per group: cumulative counts are taken inside each bucket
-and shifted by per-bucket offsets, which come from a table of one row per
-bucket. Every window then holds one bucket of one group.
+would put all cards of a group in one task. Instead, the counts per score are
+range-partitioned: running sums are taken inside each partition and shifted by
+the totals of the partitions before it. One plan serves every size, and its work
+grows in proportion to the number of distinct scores.
 """
 
 from __future__ import annotations
@@ -19,89 +19,35 @@ from pyspark.sql import functions as F
 from cardwise.functions.columns import LABEL
 from cardwise.sources.storage import cut_lineage
 
-DEFAULT_BUCKETS = 256
-
-# Groups with at most this many distinct scores are ranked by one window per
-# group; larger ones are cut into quantile buckets first.
-MAX_SCORES_PER_WINDOW = 2_000_000
-
 
 def _sum_over(col: str, window) -> Column:
     return F.coalesce(F.sum(col).over(window), F.lit(0)).cast("long")
 
 
-def _bucket_by_cuts(df: DataFrame, cuts: str, score: str, n_cuts: int) -> DataFrame:
-    """Add _bucket = number of (sorted) cut points below the score.
-
-    An unrolled binary search over the cut array: log2(n_cuts) generated
-    comparisons per row, so equal scores always share a bucket.
-    """
-    step = 1
-    while step * 2 <= n_cuts:
-        step *= 2
-    df = df.withColumn("_bucket", F.lit(0))
-    while step >= 1:
-        cand = F.col("_bucket") + step
-        below = (cand <= F.size(cuts)) & (F.try_element_at(cuts, cand) < F.col(score))
-        df = df.withColumn("_bucket", F.when(below, cand).otherwise(F.col("_bucket")))
-        step //= 2
-    return df
-
-
-def ranked_counts(df: DataFrame, groups: Sequence[str], score: str, label: str = LABEL,
-                  n_buckets: int = DEFAULT_BUCKETS,
-                  max_window_scores: int = MAX_SCORES_PER_WINDOW) -> DataFrame:
+def ranked_counts(df: DataFrame, groups: Sequence[str], score: str, label: str = LABEL) -> DataFrame:
     """Per group and distinct score: pos, neg (rows with that score), neg_below
     (negatives with a smaller score), pos_above (positives with a larger one),
     and the group totals n_pos and n_neg.
 
-    The per-score counts are stored once (a reliable checkpoint). When no
-    group has more than MAX_SCORES_PER_WINDOW distinct scores, one ordered
-    window per group does the rest; otherwise the scores are bucketed.
+    The per-score counts are stored in score order with the number of the
+    partition each lies in, so both the running sums inside a partition and the
+    offsets between partitions see the same cuts.
     """
     groups = list(groups)
     counts = cut_lineage(df.groupBy(*groups, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")))
-    largest = counts.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_window_scores:
-        return _ranked_by_group(counts, groups, score)
-    return _ranked_by_bucket(counts, groups, score, n_buckets)
-
-
-def _ranked_by_group(counts: DataFrame, groups: list[str], score: str) -> DataFrame:
-    order = Window.partitionBy(*groups).orderBy(score)
-    whole = Window.partitionBy(*groups)
-    return counts.select(
-        *groups, score, F.col("pos").cast("long").alias("pos"), F.col("neg").cast("long").alias("neg"),
-        _sum_over("neg", order.rowsBetween(Window.unboundedPreceding, -1)).alias("neg_below"),
-        _sum_over("pos", order.rowsBetween(1, Window.unboundedFollowing)).alias("pos_above"),
-        _sum_over("pos", whole).alias("n_pos"), _sum_over("neg", whole).alias("n_neg"))
-
-
-def _ranked_by_bucket(counts: DataFrame, groups: list[str], score: str, n_buckets: int) -> DataFrame:
-    probs = [k / n_buckets for k in range(1, n_buckets)]
-    cuts = counts.groupBy(*groups).agg(
-        F.percentile_approx(score, probs, 4 * n_buckets).alias("_cuts"))
-    joined_cuts = counts.join(cuts, groups, "inner") if groups else counts.crossJoin(cuts)
-    bucketed = _bucket_by_cuts(joined_cuts, "_cuts", score, n_buckets - 1).drop("_cuts")
-    per_bucket = bucketed.groupBy(*groups, "_bucket").agg(
-        F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"))
-    across = Window.partitionBy(*groups).orderBy("_bucket")
+    placed = cut_lineage(counts.repartitionByRange(*groups, score).withColumn("_part", F.spark_partition_id()))
+    across = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*groups)
-    offsets = per_bucket.select(
-        *groups, "_bucket",
-        _sum_over("_bneg", across.rowsBetween(Window.unboundedPreceding, -1)).alias("_neg_before"),
-        _sum_over("_bpos", across.rowsBetween(1, Window.unboundedFollowing)).alias("_pos_after"),
-        _sum_over("_bpos", whole).alias("n_pos"),
-        _sum_over("_bneg", whole).alias("n_neg"))
-    inside = Window.partitionBy(*groups, "_bucket").orderBy(score)
-    joined = bucketed.join(offsets, [*groups, "_bucket"], "inner")
-    return joined.select(
+    offsets = placed.groupBy(*groups, "_part").agg(F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg")).select(
+        *groups, "_part", _sum_over("_pos", across).alias("_pos_before"), _sum_over("_neg", across).alias("_neg_before"),
+        _sum_over("_pos", whole).alias("n_pos"), _sum_over("_neg", whole).alias("n_neg"))
+    upto = (Window.partitionBy(*groups, "_part").orderBy(score)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return placed.join(offsets, [*groups, "_part"]).select(
         *groups, score, F.col("pos").cast("long").alias("pos"), F.col("neg").cast("long").alias("neg"),
-        (F.col("_neg_before")
-         + _sum_over("neg", inside.rowsBetween(Window.unboundedPreceding, -1))).alias("neg_below"),
-        (F.col("_pos_after")
-         + _sum_over("pos", inside.rowsBetween(1, Window.unboundedFollowing))).alias("pos_above"),
+        (F.col("_neg_before") + _sum_over("neg", upto) - F.col("neg")).alias("neg_below"),
+        (F.col("n_pos") - F.col("_pos_before") - _sum_over("pos", upto)).alias("pos_above"),
         "n_pos", "n_neg")
 
 
@@ -123,16 +69,14 @@ def auc_from_counts(ranked: DataFrame, groups: Sequence[str], fail_on_one_class:
 
 
 def roc_auc(df: DataFrame, score: str, label: str = LABEL, groups: Sequence[str] = (),
-            n_buckets: int = DEFAULT_BUCKETS, fail_on_one_class: bool = True,
-            max_window_scores: int = MAX_SCORES_PER_WINDOW) -> DataFrame:
+            fail_on_one_class: bool = True) -> DataFrame:
     """AUC of a score against the label, per group (one row when no groups)."""
-    ranked = ranked_counts(df, groups, score, label, n_buckets, max_window_scores)
+    ranked = ranked_counts(df, groups, score, label)
     return auc_from_counts(ranked, groups, fail_on_one_class)
 
 
 def pr_curve(scored: DataFrame, rank_col: str = "rank_score", prob_col: str = "probability",
-             label: str = LABEL, n_buckets: int = DEFAULT_BUCKETS,
-             ranked: DataFrame | None = None) -> DataFrame:
+             label: str = LABEL, ranked: DataFrame | None = None) -> DataFrame:
     """Precision and recall at every distinct ranking score, predicting 1 when a
     card ranks at or above the threshold; threshold is the probability there.
 
@@ -140,7 +84,7 @@ def pr_curve(scored: DataFrame, rank_col: str = "rank_score", prob_col: str = "p
     ranked_counts), to share them with an AUC of those scores.
     """
     thresholds = scored.groupBy(rank_col).agg(F.min(prob_col).alias("threshold"))
-    ranked = ranked if ranked is not None else ranked_counts(scored, [], rank_col, label, n_buckets)
+    ranked = ranked if ranked is not None else ranked_counts(scored, [], rank_col, label)
     tp = F.col("pos_above") + F.col("pos")
     fp = F.col("n_neg") - F.col("neg_below")
     precision = tp / (tp + fp).cast("double")
@@ -181,9 +125,9 @@ def early_stopping(auc_by_round: DataFrame, patience: int = 50, groups: Sequence
 
 
 def feature_auc(features: DataFrame, columns: Sequence[str], model_inputs: Sequence[str],
-                label: str = LABEL, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                label: str = LABEL) -> DataFrame:
     """Each feature alone as a score for the label: its AUC, and whether it is a model input."""
     long = features.select(label, *[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
         [label], list(columns), "feature", "value").withColumn("value", F.round("value", 6))
-    aucs = roc_auc(long, "value", label, ["feature"], n_buckets, fail_on_one_class=False)
+    aucs = roc_auc(long, "value", label, ["feature"], fail_on_one_class=False)
     return aucs.select("feature", "auc", F.col("feature").isin(list(model_inputs)).alias("in_model"))

@@ -140,13 +140,13 @@ def card_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = {"business": spark.read.parquet(table_path(data_dir, BUSINESS)),
            "consumer": spark.read.parquet(table_path(data_dir, CONSUMER))}
     assert_sources_complete(source_schema_check(spark, raw))
-    path = stage_path(spark, "feature_table")
+    path = stage_path(spark, "feature_table", data_dir)
     write_features(feat.card_features(labeled_transactions(raw["business"], raw["consumer"])), path)
     return read_features(spark, path)
 
 
 def feature_table_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature table and read it back."""
-    path = stage_path(spark, "feature_table_roundtrip")
+    path = stage_path(spark, "feature_table_roundtrip", data_dir)
     write_features(features_of(spark, data_dir), path)
     return read_features(spark, path)

@@ -149,7 +149,7 @@ def model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the model, load it back, check it scores cards exactly as before,
     and return the node table read back."""
     nodes, info, model = saved_model(spark, data_dir)
-    path = stage_path(spark, "model_roundtrip")
+    path = stage_path(spark, "model_roundtrip", data_dir)
     save_model(dedupe_nodes(nodes), info, path)
     back_nodes, back_info = read_model(spark, path)
     loaded = load_model(back_nodes, back_info)
@@ -208,4 +208,4 @@ def explain_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     and store the per-feature summary."""
     return explain_model(spark, features_of(spark, data_dir),
                          read_table(spark, data_dir, MODEL_NODES), read_table(spark, data_dir, MODEL_INFO),
-                         summary_path=stage_path(spark, "attribution_summary"))
+                         summary_path=stage_path(spark, "attribution_summary", data_dir))

@@ -8,6 +8,7 @@ is stored (checkpointed) once and each job reads its part.
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +39,8 @@ def classifier_run(spark: SparkSession, data_dir: str, params: BoostParams = CLA
     key = (spark.sparkContext.applicationId, data_dir, params)
     if key not in _RUNS:
         summary, cv = training.train_classifier(
-            spark, features_of(spark, data_dir), stage_path(spark, "model"),
-            stage_path(spark, "oof_scores"), params)
+            spark, features_of(spark, data_dir), stage_path(spark, "model", data_dir),
+            stage_path(spark, "oof_scores", data_dir), params)
         _RUNS[key] = (cut_lineage(summary), cv)
     return _RUNS[key]
 
@@ -88,9 +89,8 @@ def train_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refit_final_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production model: all cards, all 500 rounds, saved with its metadata."""
-    classifier_run(spark, data_dir)
-    nodes, _ = read_model(spark, stage_path(spark, "model"))
-    return nodes.select(*NODE_COLUMNS)
+    _, cv = classifier_run(spark, data_dir)
+    return boosting.model_nodes(cv.fitted, cv.k).select(*NODE_COLUMNS)
 
 
 def fit_regularized_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,18 +118,19 @@ def run_stages(spark: SparkSession, business_path: str, consumer_path: str, step
     unknown = [s for s in steps if s not in ("features", "train", "explain")]
     if unknown:
         raise ValueError(f"unknown step {unknown[0]!r}")
-    feature_path, model_path = stage_path(spark, "feature_table"), stage_path(spark, "model")
+    source = os.path.dirname(business_path)
+    feature_path, model_path = stage_path(spark, "feature_table", source), stage_path(spark, "model", source)
     report = []
     if "features" in steps:
         _, n = build_features(spark, business_path, consumer_path, feature_path)
         report.append(("features", feature_path, n))
     if "train" in steps:
         summary, cv = training.train_classifier(
-            spark, read_features(spark, feature_path), model_path, stage_path(spark, "oof_scores"), params)
+            spark, read_features(spark, feature_path), model_path, stage_path(spark, "oof_scores", source), params)
         report.append(("train", model_path, int(summary.first()["n_cards"])))
     if "explain" in steps:
         nodes, info = read_model(spark, model_path)
-        summary_path = stage_path(spark, "attribution_summary")
+        summary_path = stage_path(spark, "attribution_summary", source)
         attributions = explain_model(spark, read_features(spark, feature_path), nodes, info,
                                      summary_path=summary_path)
         report.append(("explain", summary_path, attributions.count()))

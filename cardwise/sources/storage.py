@@ -9,6 +9,7 @@ local one.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -36,9 +37,11 @@ def shared_dir(spark: SparkSession) -> str:
     return _LOCAL_SCRATCH[key]
 
 
-def stage_path(spark: SparkSession, name: str) -> str:
-    """A fixed folder for a named stored stage (the feature table, the model)."""
-    return f"{shared_dir(spark)}/cardwise/{name}"
+def stage_path(spark: SparkSession, name: str, source: str) -> str:
+    """A fixed folder for a named stored stage (the feature table, the model) of one
+    data source, so that runs over different data never replace each other's tables."""
+    key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/cardwise/{name}-{key}"
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:

@@ -271,3 +271,15 @@ def test_merchant_estimate_for_a_card_with_many_merchants(spark):
     exact = feat.distinct_counts(rows.withColumn("mcc", F.lit("1"))).first()["merchant_nunique"]
     assert exact == 50_000 + 1 - 50  # ids that are multiples of 1000 all fall on the null
     assert abs(est - exact) / exact <= 0.03
+
+
+def test_empty_merchant_id_counts_as_a_merchant(spark):
+    rows = spark.createDataFrame([("1", ""), ("2", None), ("3", "m"), ("3", None)], "card_number string, merchant_id string")
+    got = {r["card_number"]: r["merchant_estimate"] for r in feat.approx_merchant_nunique(rows).collect()}
+    assert got == {"1": 1, "2": 1, "3": 2}
+
+
+def test_stored_stages_of_two_folders_are_apart(spark):
+    from cardwise.sources.storage import stage_path
+    assert stage_path(spark, "model", "/a") != stage_path(spark, "model", "/b")
+    assert stage_path(spark, "model", "/a") == stage_path(spark, "model", "/a/")

@@ -120,7 +120,7 @@ def test_auc_pr_curve_and_best_threshold(spark):
     df = _pairs(spark)
     auc = ranking.roc_auc(df, "rank_score").first()
     assert auc["auc"] == pytest.approx(5.5 / 9)
-    by_bucket = ranking.roc_auc(df, "rank_score", n_buckets=4, max_window_scores=0).first()
+    by_bucket = ranking.roc_auc(df.repartition(4), "rank_score").first()
     assert by_bucket["auc"] == pytest.approx(5.5 / 9)
     curve = ranking.pr_curve(df).orderBy("threshold").toPandas()
     assert curve["threshold"].tolist() == [0.1, 0.3, 0.4, 0.7, 0.8]
@@ -131,13 +131,22 @@ def test_auc_pr_curve_and_best_threshold(spark):
     assert best["threshold"] == 0.3
 
 
-def test_auc_with_few_buckets_matches_brute_force(spark):
+def test_auc_over_several_partitions_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     y = rng.integers(0, 2, 500)
     s = np.round(rng.normal(size=500) + y, 1)  # rounding makes many ties
     df = spark.createDataFrame(pd.DataFrame({"target": y, "s": s}))
-    got = ranking.roc_auc(df, "s", n_buckets=8, max_window_scores=0).first()["auc"]
-    assert ranking.roc_auc(df, "s").first()["auc"] == pytest.approx(got)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        counts = ranking.ranked_counts(df, [], "s")
+        assert counts.select(F.spark_partition_id()).distinct().count() > 1
+        rows = counts.collect()
+        got = ranking.auc_from_counts(counts, []).first()["auc"]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for r in rows:
+        assert r["neg_below"] == ((y == 0) & (s < r["s"])).sum()
+        assert r["pos_above"] == ((y == 1) & (s > r["s"])).sum()
     pos, neg = s[y == 1], s[y == 0]
     brute = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (
         len(pos) * len(neg))
@@ -231,4 +240,3 @@ def test_auc_property_against_brute_force(spark, pairs):
     brute = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (
         len(pos) * len(neg))
     assert ranking.roc_auc(df, "s").first()["auc"] == pytest.approx(brute)
-    assert ranking.roc_auc(df, "s", n_buckets=4, max_window_scores=0).first()["auc"] == pytest.approx(brute)
