@@ -26,7 +26,6 @@ from cardwise.sources.storage import cut_lineage
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 PART_CHARS = 1 << 20
-LONGEST = 40   # rounds; anything still climbing after them runs in a circle
 
 _CONTROL = re.compile(r"([<\[])(\\*)(\|(?:turn|says|end)\|>|/?s>|/?INST\])")
 _ESCAPED = re.compile(r"([<\[])(\\*)\\(\|(?:turn|says|end)\|>|/?s>|/?INST\])")
@@ -72,8 +71,9 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     state = cut_lineage(known.select("tree", "id", F.when(F.col("there"), F.col("parent")).alias("up"),
                                      F.col("score").alias("total"), F.lit(1).cast("long").alias("depth")))
     leaves = nodes.join(nodes.select("tree", F.col("parent").alias("id")).distinct(), ["tree", "id"], "left_anti")
-    jumps = []
-    while len(jumps) < LONGEST and not (climbing := state.filter("up IS NOT NULL")).isEmpty():
+    # what still climbs after this many rounds would have more ancestors than there are messages
+    jumps, rounds = [], state.count().bit_length()
+    while len(jumps) < rounds and not (climbing := state.filter("up IS NOT NULL")).isEmpty():
         jumps.append(climbing.select("tree", "id", "up"))
         above = state.select("tree", F.col("id").alias("up"), F.col("up").alias("next"),
                              F.col("total").alias("more"), F.col("depth").alias("further"))
