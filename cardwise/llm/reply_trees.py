@@ -83,15 +83,14 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         state = cut_lineage(state.filter("up IS NULL").union(moved))
     rank = F.row_number().over(Window.partitionBy("tree").orderBy((F.col("total") / F.col("depth")).desc(), "id"))
     done = state.filter("up IS NULL")
-    path = (leaves.select("tree", "id").join(done, ["tree", "id"]).withColumn("branch", rank)
-            .filter(F.col("branch") <= branches).select("tree", "branch", "id", F.col("depth").alias("position")))
+    path = cut_lineage(
+        leaves.select("tree", "id").join(done, ["tree", "id"]).withColumn("branch", rank)
+        .filter(F.col("branch") <= branches).select("tree", "branch", "id", F.col("depth").alias("position")))
     # all ancestors: any distance is a sum of the powers of two that the rounds have kept
     for k in reversed(range(len(jumps))):
         higher = path.join(jumps[k], ["tree", "id"]).select(
             "tree", "branch", F.col("up").alias("id"), (F.col("position") - (1 << k)).alias("position"))
-        path = path.union(higher)
-        if k % 4 == 0:
-            path = cut_lineage(path)
+        path = cut_lineage(path.union(higher))
     return path
 
 
