@@ -62,20 +62,26 @@ def transaction_flags(tx: DataFrame, home: str = HOME_COUNTRY,
 # Narrower buckets bound the rows one window task sorts for a very busy card;
 # wider ones make the per-bucket table smaller for ordinary cards.
 BUCKET_MINUTES = 60
+UNTIMED_SLOTS = 256
 
 
 def _with_buckets(tx: DataFrame, bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """Add the (date, slot) time bucket and the zone-free instant of each row."""
+    """Add the (date, slot) time bucket and the zone-free instant of each row.
+
+    Rows without a time have no gap and need no order, so their amounts spread
+    them over negative slots instead of one bucket per card.
+    """
     ts = F.col(TS)
     minute_of_day = F.hour(ts) * 60 + F.minute(ts)
+    untimed = -1 - F.pmod(F.xxhash64(AMOUNT), F.lit(UNTIMED_SLOTS))
     return tx.withColumns({"date": F.to_date(ts),
-                           "slot": F.floor(minute_of_day / bucket_minutes).cast("int"),
+                           "slot": F.coalesce(F.floor(minute_of_day / bucket_minutes), untimed).cast("int"),
                            "us": epoch_micros(ts)})
 
 
-def _gaps_within_buckets(bucketed: DataFrame) -> DataFrame:
+def _gaps_within_buckets(bucketed: DataFrame, card: Sequence[str] = (CARD,)) -> DataFrame:
     """Whole-minute gap to the previous row of the same card and time bucket."""
-    w = Window.partitionBy(CARD, "date", "slot").orderBy("us")
+    w = Window.partitionBy(*card, "date", "slot").orderBy("us")
     return bucketed.withColumn("gap", whole_minutes_between(F.lag("us").over(w), F.col("us")))
 
 
@@ -98,15 +104,15 @@ def _bucket_table(with_gaps: DataFrame, with_rows: bool = False) -> DataFrame:
     return with_gaps.groupBy(CARD, "date", "slot").agg(*aggs)
 
 
-def _gaps_across_buckets(buckets: DataFrame) -> DataFrame:
+def _gaps_across_buckets(buckets: DataFrame, card: Sequence[str] = (CARD,)) -> DataFrame:
     """Gap from the last row of the card's previous bucket to the bucket's first row.
 
     A window over a card's buckets: at most one row per active hour, so even a
     placeholder card holding millions of rows has only a few thousand here.
-    The null-time bucket sorts first and carries no instant, so the first timed
+    The buckets without a time sort first and carry no instant, so the first timed
     bucket gets no gap.
     """
-    w = Window.partitionBy(CARD).orderBy("date", "slot")
+    w = Window.partitionBy(*card).orderBy("date", "slot")
     return buckets.withColumn(
         "cross_gap", whole_minutes_between(F.lag("last_us").over(w), F.col("first_us")))
 
@@ -117,14 +123,15 @@ def transaction_gaps(tx: DataFrame, bucket_minutes: int = BUCKET_MINUTES) -> Dat
     Null for a card's first timed row and for rows without a time; equal times
     give 0 except for the one row that carries the gap from the earlier time.
     """
-    rows = _gaps_within_buckets(_with_buckets(tx, bucket_minutes))
-    prev = (_gaps_across_buckets(_bucket_table(rows))
-            .select(F.coalesce(F.col(CARD), F.lit("")).alias("_ck"),
-                    F.col(CARD).isNull().alias("_cn"), "date", "slot",
-                    F.col("cross_gap").alias("_bucket_gap")))
-    rows = rows.withColumns({"_ck": F.coalesce(F.col(CARD), F.lit("")),
-                             "_cn": F.col(CARD).isNull()})
-    joined = rows.join(prev, ["_ck", "_cn", "date", "slot"], "left")
+    # a key without nulls serves the window, the grouping and the join alike, so the
+    # rows are shuffled once for all three
+    key = ["_ck", "_cn"]
+    keyed = tx.select(CARD, TS, LABEL, AMOUNT, F.coalesce(F.col(CARD), F.lit("")).alias("_ck"),
+                      F.col(CARD).isNull().alias("_cn"))
+    rows = _gaps_within_buckets(_with_buckets(keyed, bucket_minutes), key)
+    buckets = rows.groupBy(*key, "date", "slot").agg(F.min("us").alias("first_us"), F.max("us").alias("last_us"))
+    prev = _gaps_across_buckets(buckets, key).select(*key, "date", "slot", F.col("cross_gap").alias("_bucket_gap"))
+    joined = rows.join(prev, [*key, "date", "slot"], "left")
     return joined.select(
         CARD, TS, LABEL,
         F.when(F.col("us").isNotNull(), F.coalesce("gap", "_bucket_gap")).cast("long")
