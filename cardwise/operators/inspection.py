@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwise.functions.columns import CARD
+from cardwise.operators.features import card_features
 from cardwise.sources.model_store import dedupe_nodes
+from cardwise.sources.storage import cut_lineage
 
 
 def split_importance(nodes: DataFrame, info: DataFrame) -> DataFrame:
@@ -42,3 +44,13 @@ def sample_cards(features: DataFrame, n: int = 1000, seed: int = 42) -> DataFram
     key = sample_key(seed)
     return (features.withColumn("_key", key)
             .orderBy("_key", F.col(CARD).asc_nulls_first()).limit(n).drop("_key"))
+
+
+def sample_profiles(tx: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
+    """Profiles of the cards that sample_cards draws, from labeled transactions.
+
+    The cards are drawn first, so only their own rows are shuffled and profiled.
+    """
+    cards = cut_lineage(sample_cards(tx.select(CARD).distinct(), n, seed).select(F.col(CARD).alias("_card")))
+    # n cards at most: small enough to broadcast
+    return card_features(tx.join(F.broadcast(cards), tx[CARD].eqNullSafe(cards["_card"]), "left_semi"))

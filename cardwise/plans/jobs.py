@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwise.functions.columns import CARD, LABEL, TS
 from cardwise.operators import features as feat
+from cardwise.operators.monitoring import leakage_report
 from cardwise.operators.quality import source_quality
 from cardwise.plans.feature_job import read_features, write_features
-from cardwise.plans.tables import BUSINESS, CONSUMER, read_labeled, read_sources, table_path
-from cardwise.sources.storage import stage_path
+from cardwise.plans.tables import BUSINESS, CONSUMER, read_labeled, read_sources, source_version, table_path
+from cardwise.sources.storage import fresh_path, publish, published
 from cardwise.sources.transactions import (
     assert_sources_complete, labeled_transactions, source_schema_check, source_totals,
 )
@@ -128,6 +129,11 @@ def label_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.label_conflicts(read_labeled(spark, data_dir))
 
 
+def leakage_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business and consumer cards behind every attribute value, to find label leaks."""
+    return leakage_report(read_labeled(spark, data_dir))
+
+
 def card_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct cards over both files, null counted as one."""
     return feat.card_count(read_labeled(spark, data_dir))
@@ -135,18 +141,26 @@ def card_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature stage: check both files, profile every card, store the
-    table (replacing the earlier one), report the card count, and return the
+    table as the folder's current one, report the card count, and return the
     stored table."""
     raw = {"business": spark.read.parquet(table_path(data_dir, BUSINESS)),
            "consumer": spark.read.parquet(table_path(data_dir, CONSUMER))}
     assert_sources_complete(source_schema_check(spark, raw))
-    path = stage_path(spark, "feature_table", data_dir)
-    write_features(feat.card_features(labeled_transactions(raw["business"], raw["consumer"])), path)
+    version, path = source_version(spark, data_dir), fresh_path(spark, "feature_table")
+    write_features(features_of(spark, data_dir), path)
+    publish(spark, "feature_table", data_dir, path, version)
     return read_features(spark, path)
 
 
+def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feature table of the folder's files as they are now; where the
+    feature stage has not run on them yet, it runs first."""
+    path = published(spark, "feature_table", data_dir, source_version(spark, data_dir))
+    return read_features(spark, path) if path else card_features_job(spark, data_dir)
+
+
 def feature_table_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature table and read it back."""
-    path = stage_path(spark, "feature_table_roundtrip", data_dir)
+    path = fresh_path(spark, "feature_table_roundtrip")
     write_features(features_of(spark, data_dir), path)
     return read_features(spark, path)

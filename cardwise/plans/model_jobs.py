@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from cardwise.functions.columns import CARD, FEATURE_TABLE_COLUMNS, LABEL, MODEL_INPUTS
 from cardwise.operators import attribution, inspection, ranking, scoring
-from cardwise.plans.jobs import features_of
-from cardwise.plans.tables import MODEL_INFO, MODEL_NODES, read_table
+from cardwise.operators.monitoring import drift_report
+from cardwise.plans.jobs import features_of, stored_features
+from cardwise.plans.tables import MODEL_INFO, MODEL_NODES, read_labeled, read_table
 from cardwise.sources.model_store import (
     TreeModel, dedupe_nodes, load_model, read_model, save_model,
 )
-from cardwise.sources.storage import stage_path
+from cardwise.sources.storage import cut_lineage, fresh_path, publish
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +50,7 @@ def design_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 1000 card profiles (seed 42)."""
-    return inspection.sample_cards(features_of(spark, data_dir), 1000, 42)
+    return inspection.sample_profiles(read_labeled(spark, data_dir), 1000, 42)
 
 
 def score_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,13 +80,13 @@ def model_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def pr_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the saved model at every distinct score."""
     scored, _ = _scored(spark, data_dir)
-    return ranking.pr_curve(ranked_scores(scored))
+    return ranking.pr_curve(ranked_scores(cut_lineage(scored)))
 
 
 def best_f1_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's probability threshold with the highest F1."""
     scored, _ = _scored(spark, data_dir)
-    return ranking.best_f1_threshold(ranking.pr_curve(ranked_scores(scored)))
+    return ranking.best_f1_threshold(ranking.pr_curve(ranked_scores(cut_lineage(scored))))
 
 
 def staged_auc(features: DataFrame, model: TreeModel) -> DataFrame:
@@ -126,7 +127,7 @@ def top_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def spot_check_job(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
     """Percent probability beside the true label for five sampled cards."""
     _, _, model = saved_model(spark, data_dir)
-    sample = inspection.sample_cards(features_of(spark, data_dir), n, seed)
+    sample = inspection.sample_profiles(read_labeled(spark, data_dir), n, seed)
     return scoring.score_cards(sample, model).select(CARD, LABEL, "probability_pct")
 
 
@@ -149,13 +150,13 @@ def model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the model, load it back, check it scores cards exactly as before,
     and return the node table read back."""
     nodes, info, model = saved_model(spark, data_dir)
-    path = stage_path(spark, "model_roundtrip", data_dir)
+    path = fresh_path(spark, "model_roundtrip")
     save_model(dedupe_nodes(nodes), info, path)
     back_nodes, back_info = read_model(spark, path)
     loaded = load_model(back_nodes, back_info)
     if loaded.feature_names != model.feature_names:
         raise AssertionError("feature names changed in the round trip")
-    features = features_of(spark, data_dir)
+    features = cut_lineage(features_of(spark, data_dir))
     before = scoring.score_cards(features, model).select(CARD, F.col("margin").alias("a"))
     after = scoring.score_cards(features, loaded).select(CARD, F.col("margin").alias("b"))
     worst = (before.join(after, before[CARD].eqNullSafe(after[CARD]), "full")
@@ -192,20 +193,40 @@ def explain_model(spark: SparkSession, features: DataFrame, nodes: DataFrame, in
     """Attribute a seeded sample of cards (all cards when sample_size is None)
     and store the per-feature summary of the sample."""
     model = load_model(nodes, info)
-    cards = features if sample_size is None else inspection.sample_cards(features, sample_size, seed)
-    # the sample comes out of a top-n in one partition: spread it before the heavy step
-    cards = cards.repartition(max(1, spark.sparkContext.defaultParallelism))
+    cards = features
+    if sample_size is not None:
+        # the sample comes out of a top-n in one partition: spread it before the heavy step
+        cards = inspection.sample_cards(features, sample_size, seed).repartition(
+            max(1, spark.sparkContext.defaultParallelism))
     attributions = attribution.feature_attributions(
         scoring.design_matrix(cards, model.feature_names), model)
     if summary_path:
-        attribution.attribution_summary(attributions).write.mode("overwrite").parquet(summary_path)
+        attribution.attribution_summary(attributions).write.parquet(summary_path)
         log.info("attribution summary written to %s", summary_path)
     return attributions
 
 
+def _explain(spark: SparkSession, data_dir: str, sample_size: int | None) -> tuple[DataFrame, str]:
+    """Explain the saved model on the stored feature table and publish the summary."""
+    path = fresh_path(spark, "attribution_summary")
+    attributions = explain_model(spark, stored_features(spark, data_dir), read_table(spark, data_dir, MODEL_NODES),
+                                 read_table(spark, data_dir, MODEL_INFO), sample_size, summary_path=path)
+    publish(spark, "attribution_summary", data_dir, path)
+    return attributions, path
+
+
 def explain_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved model, sample up to 1000 cards, attribute their log-odds
     and store the per-feature summary."""
-    return explain_model(spark, features_of(spark, data_dir),
-                         read_table(spark, data_dir, MODEL_NODES), read_table(spark, data_dir, MODEL_INFO),
-                         summary_path=stage_path(spark, "attribution_summary", data_dir))
+    return _explain(spark, data_dir, 1000)[0]
+
+
+def attribution_summary_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored per-feature summary of an explanation of every card, as read back."""
+    return spark.read.parquet(_explain(spark, data_dir, None)[1])
+
+
+def drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of every month's model inputs and scores from January 2024."""
+    _, _, model = saved_model(spark, data_dir)
+    return drift_report(read_labeled(spark, data_dir), model)

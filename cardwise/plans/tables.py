@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwise.operators.features import normalize_keys
+from cardwise.sources.storage import input_version
 from cardwise.sources.transactions import labeled_transactions, scan_transactions
 
 BUSINESS = "business_transactions"
@@ -29,6 +31,11 @@ def read_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def read_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both transaction files of a folder, checked, labeled and stacked."""
+    """Both transaction files of a folder, checked, labeled and stacked, keys as strings."""
     business, consumer = read_sources(spark, data_dir)
-    return labeled_transactions(business, consumer)
+    return normalize_keys(labeled_transactions(business, consumer))
+
+
+def source_version(spark: SparkSession, data_dir: str) -> str:
+    """Key of the folder's transaction files as they are now."""
+    return input_version(spark, table_path(data_dir, BUSINESS), table_path(data_dir, CONSUMER))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cardwise.functions.columns import CARD, LABEL, MODEL_INPUTS
 from cardwise.operators import boosting, ranking, scoring
 from cardwise.operators.boosting import BoostParams
-from cardwise.operators.folds import assign_folds
+from cardwise.operators.folds import assign_folds, split_cards
 from cardwise.sources.model_store import TreeModel, info_frame, model_from_pandas, save_model
 from cardwise.sources.storage import cut_lineage
 
@@ -67,18 +67,19 @@ def staged_by_fold(design: DataFrame, models: dict[int, TreeModel]) -> DataFrame
 
 def cross_validate(design: DataFrame, params: BoostParams = BoostParams(), k: int = 5,
                    patience: int = 50, names: list[str] | None = None,
-                   method: str = "auto") -> CrossValidation:
+                   method: str = "per_model") -> CrossValidation:
     """Folds, joint training of the fold models and the final model, early
-    stopping per fold and out-of-fold scores."""
+    stopping per fold and out-of-fold scores.
+
+    Models are fitted on at most ``params.max_cards`` cards (unless the method is
+    "distributed"); every card gets an out-of-fold score. The design is read more
+    than once: pass a stored table.
+    """
     names = list(names or MODEL_INPUTS)
     design = cut_lineage(assign_folds(design, k, params.seed))
     edges = boosting.collect_edges(boosting.bin_edges(design, names, params.max_bin), names)
-    binned = boosting.binned_table(design, names, edges, carry=[CARD, LABEL, "fold"])
     # every card trains the k - 1 fold models it is not held out of, and the final model k
-    training = binned.withColumn(
-        "model", F.explode(F.filter(F.array(*[F.lit(m) for m in range(k + 1)]),
-                                    lambda m: m != F.col("fold"))))
-    fitted = cut_lineage(boosting.fit_models(training, names, edges, params, method))
+    fitted = cut_lineage(boosting.fit_models(design, names, edges, params, k + 1, "fold", method))
     models = _tree_models(fitted, names, list(range(k + 1)))
     staged = staged_by_fold(design, {f: models[f] for f in range(k)})
     aucs = ranking.roc_auc(staged.withColumn("rank_score", F.round("margin", 6)), "rank_score",
@@ -120,7 +121,7 @@ def oof_threshold(oof: DataFrame) -> DataFrame:
 
 def train_classifier(spark: SparkSession, features: DataFrame, model_path: str, oof_path: str,
                      params: BoostParams = BoostParams(), k: int = 5, patience: int = 50,
-                     method: str = "auto", model_id: str = "card-segment-gbt") -> tuple[DataFrame, CrossValidation]:
+                     method: str = "per_model", model_id: str = "card-segment-gbt") -> tuple[DataFrame, CrossValidation]:
     """Cross-validate, choose the threshold, keep the final model and save it.
 
     Returns the one-row summary (oof_auc, best_threshold, best_f1, n_cards)
@@ -129,7 +130,7 @@ def train_classifier(spark: SparkSession, features: DataFrame, model_path: str,
     """
     names = list(MODEL_INPUTS)
     cv = cross_validate(scoring.design_matrix(features, names), params, k, patience, names, method)
-    cv.oof.select(CARD, LABEL, "fold", "probability").write.mode("overwrite").parquet(oof_path)
+    cv.oof.select(CARD, LABEL, "fold", "probability").write.parquet(oof_path)
     oof = cv.oof
     for row in cv.fold_rounds.orderBy("fold").collect():
         log.info("fold %d: best round %d, held-out AUC %.6f", row["fold"], row["best_round"], row["best_auc"])
@@ -146,3 +147,27 @@ def train_classifier(spark: SparkSession, features: DataFrame, model_path: str,
           int(auc["n_pos"] + auc["n_neg"]))],
         "oof_auc double, best_threshold double, best_f1 double, n_cards long")
     return summary, cv
+
+
+def holdout_evaluation(design: DataFrame, params: BoostParams = BoostParams(), test_size: float = 0.2,
+                       seed: int = 42) -> DataFrame:
+    """Train, choose the threshold and refit on a part of the cards, measure on the rest.
+
+    Of each label, a share of test_size of the cards is set aside before anything is
+    fitted. Returns one row per part ("train", "test") with its AUC and its
+    confusion at the threshold chosen from the train part's out-of-fold scores.
+    """
+    parted = cut_lineage(split_cards(design, test_size, seed))
+    cv = cross_validate(parted.filter("part = 'train'").drop("part"), params)
+    threshold = oof_threshold(cv.oof).first()["threshold"]
+    rows = None
+    for part in ("train", "test"):
+        scored = cut_lineage(scoring.score_cards(parted.filter(F.col("part") == part), cv.models[cv.k]))
+        auc = ranking.roc_auc(scored.withColumn("rank_score", F.round("margin", 6)), "rank_score", fail_on_one_class=False)
+        confusion = scoring.confusion_matrix(scoring.classify_cards(scored, threshold))
+        row = auc.crossJoin(confusion).select(  # one row each
+            F.lit(part).alias("part"), (F.col("n_pos") + F.col("n_neg")).alias("n_cards"),
+            F.col("n_pos").alias("n_business"), "auc", F.lit(float(threshold)).alias("threshold"),
+            "tp", "fp", "tn", "fn", "precision", "recall", "f1")
+        rows = row if rows is None else rows.unionByName(row)
+    return rows

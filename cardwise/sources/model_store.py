@@ -168,9 +168,9 @@ def info_frame(spark: SparkSession, model_id: str, feature_names: list[str], ini
 
 
 def save_model(nodes: DataFrame, info: DataFrame, path: str) -> None:
-    """Write node table and metadata side by side, replacing an earlier model."""
-    nodes.select(*NODE_COLUMNS).write.mode("overwrite").parquet(f"{path}/nodes")
-    info.write.mode("overwrite").parquet(f"{path}/info")
+    """Write node table and metadata side by side to a new folder."""
+    nodes.select(*NODE_COLUMNS).write.parquet(f"{path}/nodes")
+    info.write.parquet(f"{path}/info")
 
 
 def read_model(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

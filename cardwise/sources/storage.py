@@ -12,9 +12,14 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+VERSIONS = "written_at long, path string, version string"
 
 _LOCAL_SCRATCH: dict[str, str] = {}
 
@@ -38,15 +43,49 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def stage_path(spark: SparkSession, name: str, source: str) -> str:
-    """A fixed folder for a named stored stage (the feature table, the model) of one
-    data source, so that runs over different data never replace each other's tables."""
+    """A fixed folder for what is kept about a named stage (the feature table, the
+    model) of one data source, so that runs over different data stay apart."""
     key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/cardwise/{name}-{key}"
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new folder that no other run uses."""
-    return f"{shared_dir(spark)}/cardwise/tmp/{name}-{uuid.uuid4().hex}"
+    return f"{shared_dir(spark)}/cardwise/runs/{name}-{uuid.uuid4().hex}"
+
+
+def input_version(spark: SparkSession, *paths: str) -> str:
+    """A short key of the files under the paths: it changes when a file is added,
+    removed or rewritten. Only names, sizes and times are read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    row = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{row[0]}-{(row[1] or 0) & (1 << 64) - 1:016x}"
+
+
+def publish(spark: SparkSession, name: str, source: str, path: str, version: str = "") -> None:
+    """Make the finished table at ``path`` the current one of a stage of a source.
+
+    Every version of a stage lies in a folder of its own, and this adds one line to
+    the stage's list of versions. Tables read from earlier versions stay readable, and
+    a run that fails half-way is never seen.
+    """
+    line = spark.createDataFrame([(time.time_ns(), path, version)], VERSIONS)
+    line.coalesce(1).write.mode("append").json(stage_path(spark, name, source))
+
+
+def published(spark: SparkSession, name: str, source: str, version: str | None = None) -> str | None:
+    """Path of the current table of a stage (made from the given input version, if
+    any), or None if there is none yet."""
+    try:
+        lines = spark.read.schema(VERSIONS).json(stage_path(spark, name, source))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    if version is not None:
+        lines = lines.filter(F.col("version") == version)
+    last = lines.orderBy(F.desc("written_at")).first()
+    return last["path"] if last else None
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
