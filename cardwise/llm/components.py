@@ -6,29 +6,32 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwise.llm.frames import join_counted
 from cardwise.sources.storage import cut_lineage
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, hot: int = 100_000) -> DataFrame:
     """id and component (the smallest id reachable) of every id in links (a, b: long).
 
     Each round ties every id to its smallest neighbour and passes that on to its
     other neighbours, until every component is a star around its smallest id.
     Only minima per id are shuffled together with the links, and the links never
-    leave Spark. Every round is checkpointed.
+    leave Spark. The links of an id with more than ``hot`` neighbours stay spread over
+    all tasks. Every round is checkpointed.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u <> v").distinct()
     edges, before = cut_lineage(edges), None
     while True:
         # every neighbour above u goes to the smallest id around u
         both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        least = both.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n")).select(
+            "u", F.least("u", "m").alias("m"), "n")
+        large = join_counted(both.filter("v > u"), least, ["u"], hot).select(F.col("v").alias("u"), F.col("m").alias("v"))
         # u and its neighbours below go to the smallest of them
-        low = large.distinct()
-        least = low.groupBy("u").agg(F.min("v").alias("m"))
-        small = low.join(least, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"),
-                                            F.col("m").alias("v"))
+        low = cut_lineage(large.distinct())
+        least = low.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+        small = join_counted(low, least, ["u"], hot).select(
+            F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
         edges = cut_lineage(small.filter("u <> v").distinct())
         now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == before:

@@ -47,3 +47,15 @@ def words(text: Column) -> Column:
 def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
     """Mark a stored table for a broadcast join after counting it; larger ones join by shuffle."""
     return F.broadcast(df) if df.count() <= rows else df
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, keys: list[str], hot: int = 100_000) -> DataFrame:
+    """Inner join to a table with one row per key and n, how many rows have that key.
+
+    The rows of a key with more than ``hot`` of them stay where they lie and meet a
+    broadcast copy of their key's row; there are at most as many such keys as ``hot``
+    goes into the rows. All other keys join by shuffle. ``rows`` is read twice.
+    """
+    large = F.broadcast(counted.filter(F.col("n") > hot))
+    others = rows.join(large.select(*keys), keys, "left_anti")
+    return rows.join(large, keys).unionByName(others.join(counted.filter(F.col("n") <= hot), keys))

@@ -1,6 +1,7 @@
 """Mixing sources to target weights by splitting exact block quotas.
 
-Every source is cut into blocks of documents by a hash of their ids. Its target
+Every source is cut into blocks of documents by a hash of their ids, about as many
+words each and never more blocks than one task can deal. Its target
 says how many words the mix takes from it: whole passes over the source, then
 some further blocks, and single documents of one last block.
 
@@ -25,6 +26,7 @@ from cardwise.llm.frames import broadcast_if_small, pack, unpack
 from cardwise.sources.storage import cut_lineage
 
 BLOCK_WORDS = 250_000
+MOST_BLOCKS = 100_000   # besides one per source; blocks of a very large corpus are longer instead
 MAX_REPEATS = 3.0
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -146,10 +148,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), n
     h = F.xxhash64("doc_id", F.lit(seed))
     sizes = cut_lineage(docs.select("source", h.alias("h"), word_count(F.col("text")).alias("size")))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    block = F.greatest(F.lit(block_words), F.sum("source_size").over(Window.partitionBy()) / MOST_BLOCKS)
     sources = cut_lineage(source_targets(weights_by_rank(totals, weights), max_repeats).select(
         F.col("source").alias("_source"), "source_size", "target",
         F.row_number().over(Window.orderBy("source")).alias("sid"),
-        F.ceil(F.greatest("source_size", F.lit(1)) / block_words).alias("n_blocks")))
+        F.ceil(F.greatest("source_size", F.lit(1)) / block).alias("n_blocks")))
     plan = broadcast_if_small(_block_plan(sizes, sources, n_shards, seed))
     rows = pack(docs, source=F.col("source"), size=word_count(F.col("text")), h=h)
     placed = (rows.join(broadcast_if_small(sources), rows["source"].eqNullSafe(sources["_source"]))
@@ -167,8 +170,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), n
 def draw(mixed: DataFrame, columns: list[str]) -> DataFrame:
     """The mix itself: one row per draw, shuffled within its shard.
 
-    Each shard lies in one run of partitions in the order of random positions.
+    Every partition holds a random part of each shard, in the order of random
+    positions, so all of them are about as large however many there are.
     """
     rows = mixed.select(*columns, F.explode("draws").alias("_draw"))
-    return (rows.repartition("_draw.shard", F.pmod("_draw.position", F.lit(64)))
+    return (rows.repartition("_draw.shard", "_draw.position")
             .sortWithinPartitions("_draw.shard", "_draw.position").drop("_draw"))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.llm.components import connected_components, local_roots
+from cardwise.llm.frames import join_counted
 from cardwise.llm.groups import whole_groups
 from cardwise.llm.text import Words, mix, shingles, slices
 from cardwise.sources.storage import cut_lineage, fresh_path
@@ -141,7 +142,7 @@ def _candidates(classes: DataFrame, threshold: float, recall: float) -> DataFram
     for depth in range(1, DEPTH + 1):
         nodes = cut_lineage(nodes)
         sizes = nodes.groupBy("run", "path").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-        buckets = nodes.join(sizes, ["run", "path"]).join(classes, "id")
+        buckets = join_counted(nodes, sizes, ["run", "path"]).join(classes, "id")
         done = F.lit(True) if depth == DEPTH else F.col("n") <= BUCKET
         # a bucket that stays large holds texts that agree on every token: pairs of blocks share the work
         blocks = F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")
@@ -239,12 +240,12 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99)
     heads = sketches.join(classes.select("id"), "id").dropDuplicates(["id"]).select("id", "sketch")
     groups = connected_components(_candidates(heads, threshold, recall))
     # groups are compared whole, or in pairs of blocks if they are too large for one task
-    members = groups.join(classes, "id")
-    sizes = members.groupBy("component").agg(F.greatest(
+    members = cut_lineage(groups.join(classes, "id"))
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.greatest(
         F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("n_words") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     own, other = F.col("side"), F.col("other")
     tasks = cut_lineage(
-        members.join(sizes, "component")
+        join_counted(members, sizes, ["component"])
         .withColumn("side", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("id", "copies", "side", (own != other).alias("across"),

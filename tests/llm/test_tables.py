@@ -4,8 +4,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cardwise.llm.components import connected_components
+from cardwise.llm.frames import join_counted
 from cardwise.llm.mixing import draw, mix_sources
 from cardwise.llm.reply_trees import best_paths, escape, format_paths, read_back, replies_in_order, unescape
 from cardwise.llm.sharding import assign_shards, least_loaded
@@ -90,8 +92,19 @@ def test_similar_vectors_equal_brute_force(spark):
 
 def test_components(spark):
     pairs = [(i, i + 1) for i in range(30)] + [(100, 50), (50, 70), (7, 7)]
-    got = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
-    assert got == {i: 0 for i in range(31)} | {100: 50, 50: 50, 70: 50}
+    pairs += [(200, i) for i in range(201, 260)]  # one id with many neighbours
+    links = spark.createDataFrame(pairs, "a long, b long")
+    for hot in (3, 100_000):
+        got = {r["id"]: r["component"] for r in connected_components(links, hot).collect()}
+        assert got == {i: 0 for i in range(31)} | {100: 50, 50: 50, 70: 50} | {i: 200 for i in range(200, 260)}
+
+
+def test_join_keeps_rows_of_frequent_keys(spark):
+    rows = spark.createDataFrame([(i % 7 if i % 2 else 0, i) for i in range(100)], "k int, i int")
+    counts = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n")).filter("k <> 3")
+    expected = sorted(map(tuple, rows.join(counts, "k").collect()))
+    for hot in (1, 20, 1000):
+        assert sorted(map(tuple, join_counted(rows, counts, ["k"], hot).collect())) == expected
 
 
 def test_reply_trees(spark):
