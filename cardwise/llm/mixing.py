@@ -1,9 +1,9 @@
 """Mixing sources to target weights by splitting exact block quotas.
 
 Every source is cut into blocks of documents by a hash of their ids, about as many
-words each and never more blocks than one task can deal. Its target
-says how many words the mix takes from it: whole passes over the source, then
-some further blocks, and single documents of one last block.
+words each and never more blocks than one task can deal. Its target says how many
+words the mix takes from it: whole passes over the source, then some further blocks,
+and single documents of one last block.
 
 The blocks to draw are dealt to the output shards by a splitting tree. At the
 root lie the quotas of all sources, one ticket per block. Every node gives a
