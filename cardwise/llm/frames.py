@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwise.sources.storage import fresh_path
+
 # Whole row of the caller, kept aside so that its columns never clash with ours.
 ROW = "_row"
 
@@ -24,6 +26,17 @@ def unpack(packed: DataFrame, columns: list[str], **outputs: Column) -> DataFram
     return packed.select(*kept, *[c.alias(name) for name, c in outputs.items()])
 
 
+def number_rows(df: DataFrame) -> DataFrame:
+    """The caller's whole rows packed beside ``row``, a number of their own.
+
+    Ids in the data may be missing or repeated; these never are. The numbered rows are
+    stored, so every reading sees the same numbers.
+    """
+    path = fresh_path(df.sparkSession, "numbered")
+    pack(df, row=F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def share_of_hash(key: Column, seed: int) -> Column:
     """A repeatable uniform number in [0, 1) for each key."""
     return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)

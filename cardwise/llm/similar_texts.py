@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.llm.components import connected_components, local_roots
-from cardwise.llm.frames import join_counted
+from cardwise.llm.frames import ROW, join_counted, number_rows
 from cardwise.llm.groups import whole_groups
 from cardwise.llm.text import Words, mix, shingles, slices
 from cardwise.sources.storage import cut_lineage, fresh_path
@@ -54,7 +54,7 @@ def runs_for_recall(recall: float, threshold: float, depth: int = DEPTH) -> int:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, text -> doc_id, word count, a 128-bit key of the word sequence, sketch."""
+    """row, doc_id, text -> row, doc_id, word count, a 128-bit key of the word sequence, sketch."""
     for batch in batches:
         for start, texts in slices(batch.column("text")):
             words = Words(texts)
@@ -75,8 +75,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     sketch[full, i] = np.minimum.reduceat(mixed * np.uint32(0x2C1B3C6D), first[full])
             rows = pa.array([x.tobytes() for x in sketch], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(start, n), pa.array(np.diff(offsets), pa.int64()),
-                 pa.array(keys[0]), pa.array(keys[1]), rows], ["doc_id", "n_words", "key1", "key2", "sketch"])
+                [batch.column("row").slice(start, n), batch.column("doc_id").slice(start, n), pa.array(np.diff(offsets), pa.int64()),
+                 pa.array(keys[0]), pa.array(keys[1]), rows], ["row", "doc_id", "n_words", "key1", "key2", "sketch"])
 
 
 def _children(run: np.ndarray, path: np.ndarray, sketch: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -219,28 +219,36 @@ def _jaccard(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
-    """Links between the texts of docs (doc_id long, text), one row per document.
+    """Links between the texts of docs (doc_id long, text), one row per row of docs.
 
     Returns doc_id, class_id (smallest doc_id with the same words), n_links (other
-    documents linked directly), component_id (smallest doc_id reachable by links)
-    and kept (doc_id = component_id). Texts that are null or have no word link with
-    nothing and each stand alone. Texts with fewer than five words count as one
-    shingle. A repeated doc_id gives repeated rows; rows with a null doc_id are kept
-    with null ids and never linked.
+    rows linked directly), component_id (smallest doc_id reachable by links) and kept,
+    true for one row of every component: the one with the smallest doc_id. Texts that
+    are null or have no word link with nothing and each stand alone. Texts with fewer
+    than five words count as one shingle. Rows with a null or repeated doc_id are
+    compared like all others; a null is only kept where no linked row has a doc_id.
     """
-    spark = docs.sparkSession
+    rows = number_rows(docs.select("doc_id", "text")).select("row", f"{ROW}.*")
+    return similar_rows(rows, threshold, recall).drop("row")
+
+
+def similar_rows(rows: DataFrame, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
+    """:func:`similar_texts` for stored rows (row, doc_id, text) whose row is unique; keeps row."""
+    spark = rows.sparkSession
     path = fresh_path(spark, "sketches")
-    docs.filter("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
-        _sketches, "doc_id long, n_words long, key1 long, key2 long, sketch binary").write.parquet(path)
+    rows.select("row", "doc_id", "text").mapInArrow(
+        _sketches, "row long, doc_id long, n_words long, key1 long, key2 long, sketch binary").write.parquet(path)
     stored = spark.read.parquet(path)
     texts = stored.filter("n_words > 0")
+    # first: which row of the class stays, if the class does
+    first = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")
     classes = cut_lineage(texts.groupBy("key1", "key2").agg(
-        F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("n_words").alias("n_words")))
-    sketches = texts.select("key1", "key2", F.col("doc_id").alias("id"), "sketch")
-    heads = sketches.join(classes.select("id"), "id").dropDuplicates(["id"]).select("id", "sketch")
+        F.min("row").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("n_words").alias("n_words"),
+        F.min(first).alias("first")))
+    heads = texts.select(F.col("row").alias("id"), "sketch").join(classes.select("id"), "id")
     groups = connected_components(_candidates(heads, threshold, recall))
     # groups are compared whole, or in pairs of blocks if they are too large for one task
-    members = cut_lineage(groups.join(classes, "id"))
+    members = cut_lineage(groups.join(classes.drop("first"), "id"))
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.greatest(
         F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("n_words") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     own, other = F.col("side"), F.col("other")
@@ -250,21 +258,22 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("id", "copies", "side", (own != other).alias("across"),
                 F.xxhash64("component", F.least(own, other), F.greatest(own, other)).alias("task")))
-    wanted = docs.select(F.col("doc_id").alias("id"), "text")
+    wanted = rows.select(F.col("row").alias("id"), "text")
     compared = cut_lineage(
         wanted.join(tasks, "id").repartition("task").sortWithinPartitions("task")
         .mapInArrow(_verify(threshold), "id long, links long, root long"))
     linked = compared.groupBy("id").agg(F.sum("links").alias("links"))
     parts = connected_components(compared.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    found = classes.join(linked, "id", "left").join(parts, "id", "left").select(
-        "key1", "key2", F.col("id").alias("class_id"),
-        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        F.coalesce("component", "id").alias("component_id"))
-    result = stored.select("doc_id", F.when(F.col("n_words") > 0, F.col("key1")).alias("key1"), "key2").join(
+    found = cut_lineage(classes.join(linked, "id", "left").join(parts, "id", "left").select(
+        "key1", "key2", "first", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        F.coalesce("component", "id").alias("component")))
+    heads = found.groupBy("component").agg(F.min("first").alias("head"), F.count(F.lit(1)).alias("n"))
+    found = join_counted(found, heads, ["component"]).select(
+        "key1", "key2", F.col("first.doc_id").alias("class_id"), "n_links", "head")
+    alone = F.col("head").isNull()
+    return stored.select("row", "doc_id", F.when(F.col("n_words") > 0, F.col("key1")).alias("key1"), "key2").join(
         found, ["key1", "key2"], "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("component_id", "doc_id").alias("component_id"))
-    nameless = docs.filter("doc_id IS NULL").select(
-        "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"),
-        F.col("doc_id").alias("component_id"))
-    return result.unionByName(nameless).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        "row", "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.when(alone, F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("component_id"),
+        (alone | (F.col("head.row") == F.col("row"))).alias("kept"))

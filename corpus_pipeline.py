@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from cardwise.llm import jobs
 from cardwise.llm.decontamination import find_passages
-from cardwise.llm.frames import broadcast_if_small
+from cardwise.llm.frames import ROW, broadcast_if_small, number_rows, unpack
 from cardwise.llm.mixing import draw, mix_sources
 from cardwise.llm.sharding import assign_shards
-from cardwise.llm.similar_texts import similar_texts
+from cardwise.llm.similar_texts import similar_rows
 from cardwise.llm.toxicity import score_chain
 from cardwise.plans.tables import read_table
 from cardwise.sources.storage import cut_lineage, fresh_path
@@ -32,15 +32,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of every group of similar texts."""
-    dropped = cut_lineage(similar_texts(docs).filter("NOT kept").select("doc_id"))
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
+    rows = number_rows(docs)
+    found = similar_rows(rows.select("row", f"{ROW}.doc_id", f"{ROW}.text"))
+    return without(rows, found.filter("NOT kept").select("row"), docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    dropped = cut_lineage(found.select("doc_id").distinct())
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
+    rows = number_rows(docs)
+    found = find_passages(rows.select(F.col("row").alias("doc_id"), f"{ROW}.text"), read_table(spark, sf_dir, "benchmark"))
+    return without(rows, found.select(F.col("doc_id").alias("row")).distinct(), docs.columns)
+
+
+def without(rows: DataFrame, dropped: DataFrame, columns: list[str]) -> DataFrame:
+    """The numbered rows but for the dropped numbers, with their own columns again."""
+    return unpack(rows.join(broadcast_if_small(cut_lineage(dropped)), "row", "left_anti"), columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
