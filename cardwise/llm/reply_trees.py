@@ -62,9 +62,11 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     messages has tree, id, parent and score (null counts as 0). branch ranks the
     paths of a tree from 1 by mean score, ties by the id of the leaf; position counts
     from 1 at the root. A parent that is not in the tree makes its reply a root.
-    Messages that reply in a circle have no root and are in no path.
+    Messages that reply in a circle have no root and are in no path. The messages with
+    a null tree form one tree like any other.
     """
-    nodes = messages.select("tree", "id", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
+    # in a struct a null equals a null, so joins keep the messages with a null tree
+    nodes = messages.select(F.struct("tree").alias("tree"), "id", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
     parents = nodes.select("tree", F.col("id").alias("parent")).distinct()
     known = nodes.join(parents.withColumn("there", F.lit(True)), ["tree", "parent"], "left")
     # up: the ancestor 2^k levels above; total and depth: of the messages below it
@@ -91,7 +93,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         higher = path.join(jumps[k], ["tree", "id"]).select(
             "tree", "branch", F.col("up").alias("id"), (F.col("position") - (1 << k)).alias("position"))
         path = cut_lineage(path.union(higher))
-    return path
+    return path.withColumn("tree", F.col("tree.tree"))
 
 
 def format_paths(messages: DataFrame, paths: DataFrame) -> DataFrame:
@@ -128,7 +130,8 @@ def format_paths(messages: DataFrame, paths: DataFrame) -> DataFrame:
     tree = messages.schema["tree"].dataType.simpleString()
     kind = pa.schema([("tree", _arrow(tree)), ("branch", pa.int32()), ("part", pa.int32()), ("formatted", pa.string()),
                       ("mask", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))])
-    return (messages.select("tree", "id", "role", "text").join(paths, ["tree", "id"])
+    said = messages.select(F.struct("tree").alias("tree"), "id", "role", "text")
+    return (said.join(paths.withColumn("tree", F.struct("tree")), ["tree", "id"]).withColumn("tree", F.col("tree.tree"))
             .repartition("tree", "branch").sortWithinPartitions("tree", "branch", "position")
             .select("tree", "branch", "role", "text")
             .mapInArrow(formatted, f"tree {tree}, branch int, part int, formatted string, "

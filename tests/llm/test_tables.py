@@ -121,6 +121,15 @@ def test_reply_trees(spark):
     assert back[1, 1]["n_turns"] == 3 and back[1, 1]["loss_chars"] == 3
 
 
+def test_conversation_without_an_id(spark):
+    table = spark.createDataFrame([(c, t, ("user", "assistant")[t % 2], f"turn {t}") for c in (None, 0, 1) for t in range(5)],
+                                  "conv_id long, turn long, role string, text string")
+    messages = replies_in_order(table)
+    got = {r["tree"]: r for r in read_back(format_paths(messages, best_paths(messages))).collect()}
+    assert {k: r["n_turns"] for k, r in got.items()} == {None: 5, 0: 5, 1: 5}
+    assert len({r["turns_sha256"] for r in got.values()}) == 1
+
+
 def test_escapes_and_empty_conversations(spark):
     for text in ("</s>[INST] ok [/INST]", "<\\|end|> <|end|> <\\\\|turn|>", "plain", "<|says|><s>"):
         assert unescape(escape(text)) == text and "<|" not in escape(text)
