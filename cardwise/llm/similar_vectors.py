@@ -26,6 +26,7 @@ BEAM = 32
 WIDEST = 512
 AUDIT = 512
 RECALL = 0.99
+MARGIN = 1e-3        # the graph works in single precision
 
 
 def usable(vector: Column) -> Column:
@@ -48,22 +49,31 @@ class Shard:
         wanted = truth >= threshold
         if len(vectors) > 1:  # the nearest vector counts even where nothing is linked
             wanted[np.arange(len(sample)), truth.argmax(axis=1)] = True
-        while self.beam < len(vectors):
-            ids, _ = self.graph.search(queries, self.beam)
-            found = np.zeros(wanted.shape, bool)
-            found[np.repeat(np.arange(len(sample)), self.beam)[ids.ravel() >= 0], ids.ravel()[ids.ravel() >= 0]] = True
-            full = found.sum(axis=1) & (wanted.sum(axis=1) >= self.beam)  # answered by wider beams anyway
-            hits, all_ = (found & wanted)[full == 0].sum(), wanted[full == 0].sum()
-            if hits >= recall * all_:
-                break
+        while self.beam < len(vectors) and not self._reaches(recall, queries, wanted):
             self.beam *= 2
 
+    def _reaches(self, recall: float, queries: np.ndarray, wanted: np.ndarray) -> bool:
+        """Whether the queries find enough of what they want at every beam that answers some.
+
+        As in :meth:`links`, a query whose beam is full of links goes on to a wider one.
+        What is left after the widest is scanned exactly and needs no audit.
+        """
+        todo, beam = np.arange(len(queries)), self.beam
+        while len(todo) and beam <= WIDEST and beam < len(self.exact):
+            ids, near = self.graph.search(queries[todo], beam)
+            more = near[:, -1] >= self.threshold - MARGIN
+            row, place = np.nonzero((ids >= 0) & ~more[:, None])
+            if wanted[todo[row], ids[row, place]].sum() < recall * wanted[todo[~more]].sum():
+                return False
+            todo, beam = todo[more], beam * 4
+        return True
+
     def links(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (query row, shard row) with a cosine of at least the threshold."""
         lengths = np.sqrt(np.einsum("nd,nd->n", vectors, vectors))
         unit = (vectors / lengths[:, None]).astype(np.float32)
         todo, beam, pairs = np.arange(len(vectors)), self.beam, []
-        least = self.threshold - 1e-3
+        least = self.threshold - MARGIN
         while len(todo):
             again = []
             for part in np.array_split(todo, len(todo) // 1024 + 1):

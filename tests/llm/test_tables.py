@@ -11,7 +11,7 @@ from cardwise.llm.frames import join_counted
 from cardwise.llm.mixing import draw, mix_sources
 from cardwise.llm.reply_trees import best_paths, escape, format_paths, read_back, replies_in_order, unescape
 from cardwise.llm.sharding import assign_shards, least_loaded
-from cardwise.llm.similar_vectors import similar_vectors
+from cardwise.llm.similar_vectors import WIDEST, Shard, similar_vectors
 from cardwise.llm.url_filter import filter_urls, fit_urls, rule_labels
 
 
@@ -90,6 +90,21 @@ def test_similar_vectors_equal_brute_force(spark):
         assert {r["vec_id"]: r["n_links"] for r in got} == expected
 
 
+def test_a_large_group_leaves_the_graph_search_on(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3000, 16))
+    x[:900] = x[0] + rng.normal(size=(900, 16)) * 0.05
+    shard = Shard(x, 0.93, 0.99)
+    assert shard.beam <= WIDEST
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    wanted = unit @ unit.T >= 0.93
+    a, b = shard.links(x)
+    found = np.zeros(wanted.shape, bool)
+    found[a, b] = True
+    assert not (found & ~wanted).any() and found[:900].sum() == wanted[:900].sum()
+    assert found[900:].sum() >= 0.99 * wanted[900:].sum()
+
+
 def test_components(spark):
     pairs = [(i, i + 1) for i in range(30)] + [(100, 50), (50, 70), (7, 7)]
     pairs += [(200, i) for i in range(201, 260)]  # one id with many neighbours
