@@ -24,3 +24,16 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, most: int = 20_000
         waiting, n = table.slice(cut).to_batches(), len(table) - cut
     if n:
         yield pa.Table.from_batches(waiting).combine_chunks()
+
+
+def runs(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """(values of the keys, rows) for every run of neighbouring rows that agree on them; batches also end a run."""
+    for batch in batches:
+        values = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys]
+        changes = np.zeros(max(len(batch) - 1, 0), bool)
+        for v in values:
+            changes |= v[1:] != v[:-1]
+        cuts = np.flatnonzero(changes) + 1
+        for lo, hi in zip([0, *cuts], [*cuts, len(batch)]):
+            if hi > lo:
+                yield tuple(v[lo] for v in values), batch.slice(lo, hi - lo)

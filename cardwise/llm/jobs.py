@@ -10,6 +10,7 @@ from cardwise.llm.frames import bounded_sample
 from cardwise.llm.language import count_ngrams, identify_languages
 from cardwise.llm.licenses import find_licenses, fit_licenses
 from cardwise.llm.mixing import mix_sources
+from cardwise.llm.quality import fit_quality, score_quality
 from cardwise.llm.sharding import assign_shards
 from cardwise.llm.similar_texts import similar_texts
 from cardwise.llm.similar_vectors import similar_vectors
@@ -19,6 +20,8 @@ from cardwise.plans.tables import read_table
 
 N_SHARDS = 40
 LABELLED_TEXTS = 8_000
+GRADED_TEXTS = 4_000
+GOOD = 0.7           # score from which a text counts as good
 # Site rules of the URL job: host and start of the path.
 SITE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
               "com/fr/": "allow", "com/de/": "block"}
@@ -88,3 +91,13 @@ def license_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in all documents, by family, each compared with the family's templates."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return find_licenses(docs, fit_licenses(docs))
+
+
+def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from about GRADED_TEXTS labelled ones whose id hash is not held out."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    grades = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("label")).filter(~held_out)
+    graded = docs.join(F.broadcast(bounded_sample(grades, "doc_id", GRADED_TEXTS)), "doc_id").dropDuplicates(["doc_id"])
+    return score_quality(docs, fit_quality(graded)).select(
+        "doc_id", "held_out", "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
