@@ -1,10 +1,10 @@
 """The training stage: cross-validated boosted trees on the card profiles.
 
 One joint run trains the five fold models and the final model together (the
-final model is simply a sixth model over all cards), scores each fold's
-held-out cards after every round, picks each fold's round by early stopping
-on the held-out AUC, and derives the out-of-fold scores, the metrics and the
-decision threshold from them.
+final model is simply a sixth model over all cards). It pauses now and then to
+score each fold's held-out cards after every round, and a fold model stops once
+its held-out AUC no longer rises. The out-of-fold scores, the metrics and the
+decision threshold come from the rounds kept.
 
 Note on the estimate: as in the usual early-stopping setup, each fold's
 held-out cards both choose its round and are scored, so the out-of-fold AUC
@@ -14,9 +14,10 @@ is slightly optimistic.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.functions.columns import CARD, LABEL, MODEL_INPUTS
@@ -29,78 +30,96 @@ from cardwise.sources.storage import cut_lineage
 log = logging.getLogger(__name__)
 
 
+ROUNDS_AT_ONCE = 100
+
+
 @dataclass
 class CrossValidation:
     """Everything one cross-validated training run produces."""
 
-    design: DataFrame          # cards, label, fold and the model inputs
-    fitted: DataFrame          # node tables of models 0..k-1 (folds) and k (all cards)
-    models: dict[int, TreeModel]
-    staged: DataFrame          # fold, round, auc of the held-out cards
+    fitted: DataFrame          # node table of the final model, trained on all cards
+    final: TreeModel
     fold_rounds: DataFrame     # fold, n_train, n_valid, best_round, best_auc
+    trained_rounds: dict[int, int]   # rounds trained per fold before it stopped
     oof: DataFrame             # card, target, fold, probability (and margin)
-    k: int
     params: BoostParams
 
 
-def _tree_models(fitted: DataFrame, names: list[str], model_ids: list[int]) -> dict[int, TreeModel]:
-    """Bring the fitted node tables (model-sized) to the Spark driver."""
-    pdf = fitted.toArrow().to_pandas()
-    out = {}
-    for m in model_ids:
-        part = pdf[pdf["model"] == m]
-        out[m] = model_from_pandas(part.drop(columns=["model", "init_score"]), names,
-                                   float(part["init_score"].iloc[0]))
+def _stacked(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
-def staged_by_fold(design: DataFrame, models: dict[int, TreeModel]) -> DataFrame:
-    """Held-out margin of every card after each round of its fold's model."""
-    parts = [scoring.staged_margins(design.filter(F.col("fold") == f), models[f],
-                                    carry=(CARD, LABEL, "fold"))
-             for f in sorted(models)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def held_out_aucs(design: DataFrame, models: dict[int, tuple[TreeModel, int]], after: int) -> DataFrame:
+    """AUC of every model (node table, fold it left out) on that fold, for each round past ``after``."""
+    staged = _stacked([
+        scoring.staged_margins(design.filter(F.col("fold") == fold), model, after=after).withColumn("model", F.lit(m))
+        for m, (model, fold) in models.items()])
+    return ranking.roc_auc(staged.withColumn("rank_score", F.round("margin", 6)), "rank_score",
+                           groups=["model", "round"], fail_on_one_class=False).select("model", "round", "auc")
 
 
-def cross_validate(design: DataFrame, params: BoostParams = BoostParams(), k: int = 5,
-                   patience: int = 50, names: list[str] | None = None,
-                   method: str = "per_model") -> CrossValidation:
-    """Folds, joint training of the fold models and the final model, early
-    stopping per fold and out-of-fold scores.
-
-    Models are fitted on at most ``params.max_cards`` cards (unless the method is
-    "distributed"); every card gets an out-of-fold score. The design is read more
-    than once: pass a stored table.
+def cross_validate_grid(design: DataFrame, grid: Sequence[BoostParams], k: int = 5, patience: int = 50,
+                        names: list[str] | None = None) -> list[CrossValidation]:
+    """Cross-validate several parameter sets on the same folds, all in one training.
+
+    Each set has k fold models and a final model over all cards. Training pauses every
+    ROUNDS_AT_ONCE rounds: a fold model whose held-out AUC has not risen for ``patience``
+    rounds is done, the others go on. Every card gets an out-of-fold score. All sets must
+    have the same seed, bins and number of rounds. The design is read more than once: pass a
+    stored table.
     """
-    names = list(names or MODEL_INPUTS)
-    design = cut_lineage(assign_folds(design, k, params.seed))
-    edges = boosting.collect_edges(boosting.bin_edges(design, names, params.max_bin), names)
-    # every card trains the k - 1 fold models it is not held out of, and the final model k
-    fitted = cut_lineage(boosting.fit_models(design, names, edges, params, k + 1, "fold", method))
-    models = _tree_models(fitted, names, list(range(k + 1)))
-    staged = staged_by_fold(design, {f: models[f] for f in range(k)})
-    aucs = ranking.roc_auc(staged.withColumn("rank_score", F.round("margin", 6)), "rank_score",
-                           groups=["fold", "round"], fail_on_one_class=False)
-    best = ranking.early_stopping(aucs.select("fold", "round", "auc"), patience, groups=["fold"])
-    counts = design.groupBy("fold").agg(F.count(F.lit(1)).alias("n_valid"))
-    total = design.count()
-    fold_rounds = cut_lineage(
-        best.join(counts, "fold")
-        .select("fold", (F.lit(total) - F.col("n_valid")).cast("long").alias("n_train"),
-                F.col("n_valid").cast("long"), "best_round", "best_auc"))
-    # each held-out card scored by its fold model cut to the kept round: the same
-    # left-to-right leaf sum as its staged margin at that round
-    kept = {int(r["fold"]): int(r["best_round"]) for r in fold_rounds.collect()}
-    oof = None
-    for f in range(k):
-        part = scoring.score_cards(design.filter(F.col("fold") == f),
-                                   models[f].first_trees(kept[f])).withColumn("fold", F.lit(f))
-        oof = part if oof is None else oof.unionByName(part)
-    oof = cut_lineage(oof.select(CARD, LABEL, "fold", "margin", "probability"))
-    return CrossValidation(design, fitted, models, aucs, fold_rounds, oof, k, params)
+    names, first = list(names or MODEL_INPUTS), grid[0]
+    if any((p.seed, p.max_bin, p.n_rounds) != (first.seed, first.max_bin, first.n_rounds) for p in grid):
+        raise ValueError("parameter sets trained together need one seed, max_bin and n_rounds")
+    design = cut_lineage(assign_folds(design, k, first.seed))
+    edges = boosting.collect_edges(boosting.bin_edges(design, names, first.max_bin), names)
+    # model g * (k + 1) + f leaves out fold f of set g; f = k leaves out nothing
+    specs = [(p, f if f < k else -1) for p in grid for f in range(k + 1)]
+    trainer = boosting.Trainer(design, names, edges, specs, "fold")
+    finals = [m for m, (_, fold) in enumerate(specs) if fold < 0]
+    going, aucs, best, trained = [m for m in range(len(specs)) if m not in finals], None, {}, {}
+
+    def model(m: int) -> TreeModel:
+        return model_from_pandas(trainer.nodes(m), names, trainer.inits[m])
+
+    while trainer.rounds < first.n_rounds:
+        done = trainer.rounds
+        trainer.advance(min(ROUNDS_AT_ONCE, first.n_rounds - done), going + finals)
+        if not going:
+            continue
+        new = cut_lineage(held_out_aucs(design, {m: (model(m), specs[m][1]) for m in going}, done))
+        aucs = new if aucs is None else aucs.unionByName(new)
+        for r in ranking.early_stopping(aucs.filter(F.col("model").isin(going)), patience, groups=["model"]).collect():
+            best[r["model"]], trained[r["model"]] = r, trainer.rounds
+        going = [m for m in going if best[m]["stopped_round"] - best[m]["best_round"] < patience]
+    trainer.close()
+
+    spark, fitted = design.sparkSession, cut_lineage(trainer.fitted())
+    counts = {r["fold"]: r["count"] for r in design.groupBy("fold").count().collect()}
+    results = []
+    for g, p in enumerate(grid):
+        start, final = g * (k + 1), g * (k + 1) + k
+        rows = [(f, sum(counts.values()) - counts[f], counts[f], best[start + f]["best_round"], best[start + f]["best_auc"])
+                for f in range(k) if f in counts]
+        # each held-out card scored by its fold model cut to the kept round: the same
+        # left-to-right leaf sum as its staged margin at that round
+        oof = _stacked([scoring.score_cards(design.filter(F.col("fold") == f), model(start + f).first_trees(kept))
+                        .withColumn("fold", F.lit(f)) for f, _, _, kept, _ in rows])
+        results.append(CrossValidation(
+            boosting.model_nodes(fitted, final), model(final),
+            spark.createDataFrame(rows, "fold int, n_train long, n_valid long, best_round int, best_auc double"),
+            {f: trained[start + f] for f, *_ in rows},
+            cut_lineage(oof.select(CARD, LABEL, "fold", "margin", "probability")), p))
+    return results
+
+
+def cross_validate(design: DataFrame, params: BoostParams = BoostParams(), k: int = 5,
+                   patience: int = 50, names: list[str] | None = None) -> CrossValidation:
+    """:func:`cross_validate_grid` for one parameter set."""
+    return cross_validate_grid(design, [params], k, patience, names)[0]
 
 
 def cv_metrics(oof: DataFrame) -> DataFrame:
@@ -119,34 +138,26 @@ def oof_threshold(oof: DataFrame) -> DataFrame:
     return ranking.best_f1_threshold(ranking.pr_curve(ranked))
 
 
-def train_classifier(spark: SparkSession, features: DataFrame, model_path: str, oof_path: str,
-                     params: BoostParams = BoostParams(), k: int = 5, patience: int = 50,
-                     method: str = "per_model", model_id: str = "card-segment-gbt") -> tuple[DataFrame, CrossValidation]:
-    """Cross-validate, choose the threshold, keep the final model and save it.
+def save_run(cv: CrossValidation, model_path: str, oof_path: str, model_id: str = "card-segment-gbt") -> DataFrame:
+    """Choose the threshold of a training run and store its final model and out-of-fold rows.
 
-    Returns the one-row summary (oof_auc, best_threshold, best_f1, n_cards)
-    and the run. The out-of-fold rows go to ``oof_path``; the final model,
-    with its ordered input names, parameters and threshold, to ``model_path``.
+    Returns the one-row summary (oof_auc, best_threshold, best_f1, n_cards). The model
+    goes to ``model_path`` with its ordered input names, parameters and threshold.
     """
-    names = list(MODEL_INPUTS)
-    cv = cross_validate(scoring.design_matrix(features, names), params, k, patience, names, method)
+    spark = cv.oof.sparkSession
     cv.oof.select(CARD, LABEL, "fold", "probability").write.parquet(oof_path)
-    oof = cv.oof
     for row in cv.fold_rounds.orderBy("fold").collect():
         log.info("fold %d: best round %d, held-out AUC %.6f", row["fold"], row["best_round"], row["best_auc"])
-    scored = oof.withColumn("rank_score", F.round("margin", 6))
+    scored = cv.oof.withColumn("rank_score", F.round("margin", 6))
     ranked = ranking.ranked_counts(scored, [], "rank_score")  # shared by threshold and AUC
     best = ranking.best_f1_threshold(ranking.pr_curve(scored, ranked=ranked)).first()
     auc = ranking.auc_from_counts(ranked, []).first()
-    final = boosting.model_nodes(cv.fitted, k)
-    info = info_frame(spark, model_id, names, cv.models[k].init_score, params.n_rounds,
-                      best["threshold"], params.as_info())
-    save_model(final, info, model_path)
-    summary = spark.createDataFrame(
-        [(float(auc["auc"]), float(best["threshold"]), float(best["f1"]),
-          int(auc["n_pos"] + auc["n_neg"]))],
+    info = info_frame(spark, model_id, cv.final.feature_names, cv.final.init_score, cv.params.n_rounds,
+                      best["threshold"], cv.params.as_info())
+    save_model(cv.fitted, info, model_path)
+    return spark.createDataFrame(
+        [(float(auc["auc"]), float(best["threshold"]), float(best["f1"]), int(auc["n_pos"] + auc["n_neg"]))],
         "oof_auc double, best_threshold double, best_f1 double, n_cards long")
-    return summary, cv
 
 
 def holdout_evaluation(design: DataFrame, params: BoostParams = BoostParams(), test_size: float = 0.2,
@@ -162,7 +173,7 @@ def holdout_evaluation(design: DataFrame, params: BoostParams = BoostParams(), t
     threshold = oof_threshold(cv.oof).first()["threshold"]
     rows = None
     for part in ("train", "test"):
-        scored = cut_lineage(scoring.score_cards(parted.filter(F.col("part") == part), cv.models[cv.k]))
+        scored = cut_lineage(scoring.score_cards(parted.filter(F.col("part") == part), cv.final))
         auc = ranking.roc_auc(scored.withColumn("rank_score", F.round("margin", 6)), "rank_score", fail_on_one_class=False)
         confusion = scoring.confusion_matrix(scoring.classify_cards(scored, threshold))
         row = auc.crossJoin(confusion).select(  # one row each

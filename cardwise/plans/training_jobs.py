@@ -22,7 +22,7 @@ from cardwise.plans.feature_job import build_features, read_features
 from cardwise.plans.jobs import features_of, stored_features
 from cardwise.plans.model_jobs import explain_model
 from cardwise.plans.tables import BUSINESS, CONSUMER, source_version, table_path
-from cardwise.sources.model_store import NODE_COLUMNS, ModelMissingError, read_model
+from cardwise.sources.model_store import ModelMissingError, read_model
 from cardwise.sources.storage import cut_lineage, fresh_path, input_version, publish, published
 
 log = logging.getLogger(__name__)
@@ -47,15 +47,26 @@ class Run:
 _RUNS: dict[tuple, Run] = {}
 
 
-def classifier_run(spark: SparkSession, data_dir: str, params: BoostParams = CLASSIFIER) -> Run:
-    """The session's training run on the stored feature table of a folder's files as they are now."""
-    key = (spark.sparkContext.applicationId, data_dir, source_version(spark, data_dir), params)
-    if key not in _RUNS:
-        path = fresh_path(spark, "training")
-        summary, cv = training.train_classifier(
-            spark, stored_features(spark, data_dir), f"{path}/model", f"{path}/oof_scores", params)
-        _RUNS[key] = Run(cut_lineage(summary), cv, f"{path}/model")
-    return _RUNS[key]
+def classifier_runs(spark: SparkSession, data_dir: str, grid: tuple[BoostParams, ...]) -> list[Run]:
+    """The session's training runs on the stored feature table of a folder's files as they are now.
+
+    Parameter sets without a run yet are trained together.
+    """
+    version = source_version(spark, data_dir)
+    keys = {p: (spark.sparkContext.applicationId, data_dir, version, p) for p in grid}
+    missing = [p for p in keys if keys[p] not in _RUNS]
+    if missing:
+        design = scoring.design_matrix(stored_features(spark, data_dir), MODEL_INPUTS)
+        for cv in training.cross_validate_grid(design, missing):
+            path = fresh_path(spark, "training")
+            summary = training.save_run(cv, f"{path}/model", f"{path}/oof_scores")
+            _RUNS[keys[cv.params]] = Run(cut_lineage(summary), cv, f"{path}/model")
+    return [_RUNS[keys[p]] for p in grid]
+
+
+def classifier_run(spark: SparkSession, data_dir: str) -> Run:
+    """The session's training run of the card classifier."""
+    return classifier_runs(spark, data_dir, (CLASSIFIER,))[0]
 
 
 def production_run(spark: SparkSession, data_dir: str) -> Run:
@@ -105,14 +116,12 @@ def train_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refit_final_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production model: all cards, all 500 rounds, saved with its metadata."""
-    cv = production_run(spark, data_dir).cv
-    return boosting.model_nodes(cv.fitted, cv.k).select(*NODE_COLUMNS)
+    return production_run(spark, data_dir).cv.fitted
 
 
 def fit_regularized_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees with leaf penalties, a leaf cap and sampled inputs, on all cards."""
-    cv = classifier_run(spark, data_dir).cv
-    return boosting.model_nodes(cv.fitted, cv.k)
+    return classifier_run(spark, data_dir).cv.fitted
 
 
 def fit_boosted_trees_job(spark: SparkSession, data_dir: str, params: BoostParams = PLAIN) -> DataFrame:
@@ -126,8 +135,8 @@ def fit_boosted_trees_job(spark: SparkSession, data_dir: str, params: BoostParam
 def tune_classifier_job(spark: SparkSession, data_dir: str, grid: tuple[BoostParams, ...] = GRID) -> DataFrame:
     """Cross-validate every parameter set on the same folds and rank the sets by
     out-of-fold AUC; the best set's model over all cards is published as "tuned_model"."""
-    runs = [(p, classifier_run(spark, data_dir, p)) for p in grid]
-    scores = [(p, run, run.summary.first()) for p, run in runs]
+    runs = classifier_runs(spark, data_dir, grid)
+    scores = [(p, run, run.summary.first()) for p, run in zip(grid, runs)]
     scores.sort(key=lambda x: (-x[2]["oof_auc"], x[0].learning_rate, x[0].max_depth))
     publish(spark, "tuned_model", data_dir, scores[0][1].model_path)
     rows = [(i, p.learning_rate, p.max_depth, s["oof_auc"], s["best_threshold"], s["best_f1"])
@@ -170,9 +179,9 @@ def run_stages(spark: SparkSession, business_path: str, consumer_path: str, step
         report.append(("features", feature_path, n))
     if "train" in steps:
         path = fresh_path(spark, "training")
-        summary, _ = training.train_classifier(
-            spark, _current_features(spark, source), f"{path}/model", f"{path}/oof_scores", params)
+        design = scoring.design_matrix(_current_features(spark, source), MODEL_INPUTS)
         model_path = f"{path}/model"
+        summary = training.save_run(training.cross_validate(design, params), model_path, f"{path}/oof_scores")
         publish(spark, "model", source, model_path)
         report.append(("train", model_path, int(summary.first()["n_cards"])))
     if "explain" in steps:
