@@ -14,6 +14,8 @@ import os
 import tempfile
 import time
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -96,3 +98,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def frees_shuffles(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a job over a DataFrame that stores its result round after round.
+
+    Spark keeps the shuffle files of all rounds until its memory is cleaned, which may be
+    never in a short run. With this, each action removes its own when it ends; Spark makes
+    them again should a lost executor need them.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    @wraps(job)
+    def run(df: DataFrame, *args, **kwargs) -> DataFrame:
+        conf = df.sparkSession.conf
+        before = conf.get(setting)
+        conf.set(setting, "true")
+        try:
+            return job(df, *args, **kwargs)
+        finally:
+            conf.set(setting, before)
+    return run
