@@ -53,3 +53,22 @@ def local_roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         if np.array_equal(new, root):
             return root
         root = new
+
+
+def linked_groups(alike: np.ndarray) -> np.ndarray:
+    """For n items and their n x n matrix of links, the first item reachable from each.
+
+    Every row is read once, by the search that reaches its item, so no list of links is made.
+    """
+    root, waiting = np.arange(len(alike)), np.ones(len(alike), bool)
+    for i in range(len(alike)):
+        reached = np.array([i]) if waiting[i] else np.zeros(0, int)
+        waiting[i] = False
+        while len(reached):
+            root[reached] = i
+            near = np.zeros(len(alike), bool)
+            for part in np.array_split(reached, len(reached) // 64 + 1):
+                near |= alike[part].any(axis=0)
+            reached = np.flatnonzero(near & waiting)
+            waiting[reached] = False
+    return root

@@ -24,11 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwise.llm.components import connected_components, local_roots
+from cardwise.llm.components import connected_components, linked_groups, local_roots
 from cardwise.llm.frames import ROW, join_counted, number_rows
 from cardwise.llm.groups import whole_groups
 from cardwise.llm.text import Words, mix, shingles, slices
-from cardwise.sources.storage import cut_lineage, fresh_path
+from cardwise.sources.storage import cut_lineage, fresh_path, frees_shuffles
 
 SKETCH = 64
 BUCKET = 64          # buckets up to this many texts are compared by brute force
@@ -113,14 +113,35 @@ def _split(runs: int, threshold: float, first: bool):
 
 
 def _compare_buckets(least: float):
-    """Arrow function: brute force in sorted buckets; links texts to the first like them."""
+    """Arrow function: brute force in sorted buckets; links texts to the first like them.
+
+    Small buckets are compared side by side. In a large one each text that is reached only
+    looks at those not reached yet, so a bucket of copies takes one step per text.
+    """
+    def spread(sketch: np.ndarray) -> np.ndarray:
+        root, waiting = np.arange(len(sketch)), np.arange(len(sketch))
+        while len(waiting):
+            first, waiting = waiting[0], waiting[1:]
+            reached = [first]
+            while reached and len(waiting):
+                alike = np.mean(sketch[waiting] == sketch[reached.pop()], axis=1) >= least
+                root[waiting[alike]] = first
+                reached.extend(waiting[alike])
+                waiting = waiting[~alike]
+        return root
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket"):
             bucket, ids = table.column("bucket").to_numpy(), table.column("id").to_numpy()
             sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint32).reshape(-1, SKETCH)
             left, right, n = [], [], len(ids)
-            last = np.searchsorted(bucket, bucket, "right")
-            at, shift = np.arange(n), 1
+            begin, last = np.searchsorted(bucket, bucket), np.searchsorted(bucket, bucket, "right")
+            large = last - begin > BUCKET
+            for lo in np.unique(begin[large]):
+                own = spread(sketch[lo:last[lo]]) + lo
+                left.append(own)
+                right.append(np.arange(lo, last[lo]))
+            at, shift = np.flatnonzero(~large), 1
             while len(at := at[at + shift < last[at]]):
                 for part in np.array_split(at, len(at) // 20_000 + 1):
                     alike = np.mean(sketch[part] == sketch[part + shift], axis=1) >= least
@@ -185,10 +206,9 @@ def _verify(threshold: float):
                 np.fill_diagonal(alike, False)
                 if cross[lo]:  # two blocks: links inside either of them are counted elsewhere
                     alike &= side[lo:hi, None] != side[None, lo:hi]
-                a, b = np.nonzero(alike)
                 out[0].append(ids[lo:hi])
-                out[1].append(alike @ copies[lo:hi])
-                out[2].append(ids[lo:hi][local_roots(a, b, hi - lo)])
+                out[1].append(np.concatenate([part @ copies[lo:hi] for part in np.array_split(alike, len(alike) // 64 + 1)]))
+                out[2].append(ids[lo:hi][linked_groups(alike)])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in out],
                                              ["id", "links", "root"])
     return verify
@@ -215,7 +235,9 @@ def _jaccard(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
             has = np.zeros((n, min(width, token[-1] + 1 - i * width)), np.float32)
             has[row[lo:hi], token[lo:hi] - i * width] = 1
             common += has @ has.T
-    return common / np.maximum(size[:, None] + size[None, :] - common, 1)
+    for i in range(n):  # row by row, so that the matrix is held once
+        common[i] /= np.maximum(size[i] + size - common[i], 1)
+    return common
 
 
 def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
@@ -232,6 +254,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99)
     return similar_rows(rows, threshold, recall).drop("row")
 
 
+@frees_shuffles
 def similar_rows(rows: DataFrame, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
     """:func:`similar_texts` for stored rows (row, doc_id, text) whose row is unique; keeps row."""
     spark = rows.sparkSession
