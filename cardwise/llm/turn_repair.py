@@ -227,7 +227,7 @@ class Repaired:
 def repair(conversations: DataFrame) -> Repaired:
     """The cheapest repair of every conversation (conv_id, turn, role, text).
 
-    Messages go by turn, nulls first, then by role. The report has conv_id, gaps (turn
+    Messages go by turn, nulls first, then by role and the beginning of the text. The report has conv_id, gaps (turn
     numbers missing between the first and the last), blank, duplicate and truncated
     (messages by their first fault: no text, role and text seen earlier in the conversation,
     no ``.``, ``!`` or ``?`` at the end), illegal (neighbours that may not follow each other),
@@ -243,7 +243,8 @@ def repair(conversations: DataFrame) -> Repaired:
     trimmed, initial = F.rtrim("text", F.lit(SPACES)), F.substring("role", 1, 1)
     rows = number_in_order(said.select(
         "*", *same, (trimmed == "").alias("blank"), F.right(trimmed, F.lit(1)).isin(*".!?").alias("ended"),
-        F.when(initial.isin(*"sua"), initial).otherwise("-").alias("initial")), "talk", ["turn", "role", "same0"])
+        F.when(initial.isin(*"sua"), initial).otherwise("-").alias("initial"), F.substring("text", 1, 50).alias("begin")),
+        "talk", ["turn", "role", "begin", "same0"])
     first = rows.groupBy("same0", "same1").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
     repeated = broadcast_if_small(cut_lineage(first.filter("n > 1").drop("n")))
     fault = (F.when(F.col("blank"), "blank").when(F.col("place") > F.col("first"), "duplicate")
