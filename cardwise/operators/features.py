@@ -22,9 +22,11 @@ from cardwise.functions.columns import (
     WATCHED_CATEGORIES, distinct_with_null, earliest_label, epoch_micros, iso_weekday,
     label_from_key, label_order_key, not_nan, share_of_rows, whole_minutes_between,
 )
+from cardwise.operators.ordering import number_in_order
 
 DAILY_COLUMNS = ["max_daily_amount", "mean_daily_amount", "max_tx_per_day",
                  "daily_tx_count_std", "active_days"]
+RATIO_COLUMNS = ["mcc_diversity_index", "spend_velocity_per_active_day"]
 
 
 # --------------------------------------------------------------------------- row level
@@ -35,13 +37,8 @@ def normalize_keys(tx: DataFrame) -> DataFrame:
 
 
 def order_transactions(tx: DataFrame) -> DataFrame:
-    """Each card's rows in time order, null times first.
-
-    A global sort on (card, time): Spark range-partitions on both keys, so a
-    card with a very large number of rows is spread over several ordered
-    partitions instead of landing in one task.
-    """
-    return tx.orderBy(F.col(CARD).asc_nulls_first(), F.col(TS).asc_nulls_first())
+    """Every row with its place (1, 2, ...) among its card's rows in time order, null times first."""
+    return number_in_order(tx, CARD, [TS])
 
 
 def time_parts(tx: DataFrame) -> DataFrame:
@@ -371,6 +368,12 @@ def stitch_by_card(*parts: DataFrame) -> DataFrame:
     return stacked.groupBy(CARD).agg(*[F.max(c).alias(c) for c in dict.fromkeys(columns)])
 
 
+def card_aggregates(tx: DataFrame) -> DataFrame:
+    """Label, amounts, distinct counts, shares and mean gap of every card; no daily statistics, nothing filled."""
+    return stitch_by_card(card_rows_and_activity(tx).drop(*DAILY_COLUMNS), distinct_counts(tx)).select(
+        *[c for c in FEATURE_TABLE_COLUMNS if c not in DAILY_COLUMNS + RATIO_COLUMNS])
+
+
 def join_card_stats(main: DataFrame, daily: DataFrame) -> DataFrame:
     """Card aggregates with their daily statistics: a one-to-one left equi-join
     on the card, where a null card matches nothing."""

@@ -15,12 +15,16 @@ from cardwise.operators.monitoring import leakage_report
 from cardwise.operators.quality import source_quality
 from cardwise.plans.feature_job import read_features, write_features
 from cardwise.plans.tables import BUSINESS, CONSUMER, read_labeled, read_sources, source_version, table_path
-from cardwise.sources.storage import fresh_path, publish, published
+from cardwise.sources.storage import fresh_path, publish, published, store_bucketed
 from cardwise.sources.transactions import (
     assert_sources_complete, labeled_transactions, source_schema_check, source_totals,
 )
 
 
+# Buckets of the stored card tables: a few hundred MB each with a billion cards.
+CARD_BUCKETS = 256
+
+
 def features_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card profile table computed from the folder's transaction files."""
     return feat.card_features(read_labeled(spark, data_dir))
@@ -55,6 +59,12 @@ def source_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- row level
 
+def order_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with its place in its card's order."""
+    business, consumer = read_sources(spark, data_dir)
+    return feat.order_transactions(labeled_transactions(business, consumer))
+
+
 def time_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour, ISO weekday and date of every transaction."""
     return feat.time_parts(read_labeled(spark, data_dir)).select(
@@ -129,6 +139,14 @@ def label_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.label_conflicts(read_labeled(spark, data_dir))
 
 
+def join_card_stats_job(spark: SparkSession, data_dir: str, buckets: int = CARD_BUCKETS) -> DataFrame:
+    """Card aggregates and daily statistics, each stored for itself, joined as stored."""
+    tx = read_labeled(spark, data_dir)
+    main = store_bucketed(feat.card_aggregates(tx), "card_aggregates", CARD, buckets)
+    daily = store_bucketed(feat.daily_stats(feat.daily_totals(tx)), "daily_stats", CARD, buckets)
+    return feat.join_card_stats(main, daily.hint("merge"))
+
+
 def leakage_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business and consumer cards behind every attribute value, to find label leaks."""
     return leakage_report(read_labeled(spark, data_dir))

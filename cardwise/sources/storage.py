@@ -90,6 +90,19 @@ def published(spark: SparkSession, name: str, source: str, version: str | None =
     return last["path"] if last else None
 
 
+def store_bucketed(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Store a table in buckets of a key and read it back.
+
+    Tables with the same key and number of buckets join without a shuffle. Only tables
+    that the session's catalogue knows keep their buckets, so each run adds one under a
+    name of its own, with its files in the shared folder.
+    """
+    path = fresh_path(df.sparkSession, name)
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a frame in the shared checkpoint folder and start a new lineage.
 

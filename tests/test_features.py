@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwise.functions.columns import FEATURE_TABLE_COLUMNS, REQUIRED_COLUMNS
 from cardwise.operators import features as feat
+from cardwise.operators.ordering import number_in_order
 from cardwise.operators import features_sql
 from cardwise.plans import jobs
 from cardwise.sources.transactions import MissingColumnError, labeled_transactions
@@ -217,13 +218,39 @@ def test_composed_operators_equal_the_fused_profile(spark, data_root):
     assert_same_rows(composed[FEATURE_TABLE_COLUMNS], fused)
 
 
-def test_order_transactions_sorts_each_card(spark, data_root):
-    from cardwise.plans.tables import read_labeled
+def test_places_follow_the_time_of_each_card(spark, data_root):
+    from cardwise.plans import jobs
+
+    for folder in ("sf0.001", "odd"):
+        path = os.path.join(data_root, folder)
+        got = jobs.order_transactions_job(spark, path)
+        assert_same_rows(got.drop("place").toPandas(), jobs.labeled_transactions_job(spark, path).toPandas())
+        times = {}
+        for card, time, place in got.select("card_number", "transaction_timestamp", "place").collect():
+            times.setdefault(card, {})[place] = (time is not None, time or dt.datetime.min)
+        assert sum(len(t) for t in times.values()) == got.count()
+        for t in times.values():
+            assert sorted(t) == list(range(1, len(t) + 1)) and [t[i] for i in sorted(t)] == sorted(t.values())
+
+
+def test_a_card_with_equal_times_lies_in_many_ranges(spark):
+    rows = spark.range(0, 40_000, 1, 8).selectExpr(
+        "IF(id % 10 = 0, CAST(id AS STRING), 'busy') AS card", "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS time", "id")
+    got = number_in_order(rows, "card", ["time"])
+    places = got.filter("card = 'busy'").agg(F.min("place"), F.max("place"), F.count_distinct("place")).first()
+    assert tuple(places) == (1, 36_000, 36_000) and got.filter("card <> 'busy'").agg(F.max("place")).first()[0] == 1
 
-    rows = feat.order_transactions(read_labeled(spark, os.path.join(data_root, "sf0.001"))) \
-        .select("card_number", "transaction_timestamp").collect()
-    keys = [((r[0] is not None, r[0] or ""), (r[1] is not None, r[1] or dt.datetime.min)) for r in rows]
-    assert keys == sorted(keys)
+
+def test_stored_card_tables_join_without_a_shuffle(spark, data_root):
+    from cardwise.plans import jobs
+
+    folder = os.path.join(data_root, "odd")
+    joined = jobs.join_card_stats_job(spark, folder, buckets=4)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    got, features = joined.toPandas(), jobs.features_of(spark, folder)
+    assert got.loc[got["card_number"].isna(), "max_daily_amount"].isna().all() and got["card_number"].isna().sum() == 1
+    assert_same_rows(feat.fill_missing(joined).toPandas(), features.select(*joined.columns).toPandas())
 
 
 def test_profile_invariants_on_odd_tables(spark, data_root):
