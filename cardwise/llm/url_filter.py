@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.llm.frames import bounded_sample, pack, unpack
+from cardwise.sources.storage import fresh_path
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 NGRAMS = (3, 4, 5)
@@ -61,7 +62,11 @@ def fit_urls(labelled: DataFrame, penalty: float = 1e-3) -> LogisticRegressionMo
         return 1.0 if seen["yes"] else 0.0
     model = LogisticRegression(regParam=penalty, maxIter=50, standardization=False).fit(rows)
     rows.unpersist()
-    return model
+    # a model that was just fitted holds on to its session, which cannot always travel to the
+    # tasks (not after a DataFrame was observed); one read from storage does not
+    path = fresh_path(labelled.sparkSession, "url-model")
+    model.save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def rule_labels(pages: DataFrame, rules: dict[str, str], key: str = "page_id", n: int = TRAINING_URLS) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cardwise.llm.components import connected_components
@@ -63,6 +64,7 @@ def test_mix_meets_its_targets(spark):
 
 
 def test_url_rules_and_classifier(spark):
+    spark.range(1).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()  # as another job of the session may have
     rules = {"org/": "allow", "bad.org/x": "block"}
     urls = ["https://A.Bad.ORG/x1?q", "http://good.org/x", "http://notbad.org/x", "ftp://bad.org", None, "bad.org/x", "http://z.net/x/1#a"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
