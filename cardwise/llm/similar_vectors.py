@@ -2,10 +2,11 @@
 
 Vectors are compared within their label. A label is cut into shards, every shard
 builds a navigable graph of its vectors, and all vectors of the label query every
-shard. An audit compares a sample of the queries with brute force and widens the
-beams until the recall is reached; a query with more links than a wide beam holds is
-answered by an exact scan of the shard. Links are verified by cosine in double
-precision and joined to components.
+shard. An audit turns a sample of the vectors away as far as the threshold allows,
+compares what these queries find with brute force, and widens the beam until the
+recall is reached. A query with more links than the beam holds is answered by an exact
+scan of the shard. Links are verified by cosine in double precision and joined to
+components.
 """
 
 from __future__ import annotations
@@ -18,12 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.llm.components import connected_components, local_roots
+from cardwise.llm.frames import join_counted
+from cardwise.llm.groups import runs
 from cardwise.llm.hnsw import Graph
 from cardwise.sources.storage import cut_lineage
 
 SHARD = 16_384
 BEAM = 32
-WIDEST = 512
 AUDIT = 512
 RECALL = 0.99
 MARGIN = 1e-3        # the graph works in single precision
@@ -35,66 +37,64 @@ def usable(vector: Column) -> Column:
     return F.coalesce(fine & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at unit length."""
+    return vectors / np.sqrt(np.einsum("nd,nd->n", vectors, vectors))[:, None]
+
+
 class Shard:
-    """Search for all vectors of one shard within the threshold of a query."""
-
-    def __init__(self, vectors: np.ndarray, threshold: float, recall: float):
-        self.exact, self.threshold = vectors, threshold
-        self.lengths = np.sqrt(np.einsum("nd,nd->n", vectors, vectors))
-        self.graph, self.beam = Graph((vectors / self.lengths[:, None]).astype(np.float32)), BEAM
-        sample = np.unique(np.linspace(0, len(vectors) - 1, AUDIT).astype(int))
-        queries = self.graph.vectors[sample]
-        truth = queries @ self.graph.vectors.T
-        truth[np.arange(len(sample)), sample] = -2
-        wanted = truth >= threshold
-        if len(vectors) > 1:  # the nearest vector counts even where nothing is linked
-            wanted[np.arange(len(sample)), truth.argmax(axis=1)] = True
-        while self.beam < len(vectors) and not self._reaches(recall, queries, wanted):
-            self.beam *= 2
+    """Search for all vectors of one shard within the threshold of a query.
 
-    def _reaches(self, recall: float, queries: np.ndarray, wanted: np.ndarray) -> bool:
-        """Whether the queries find enough of what they want at every beam that answers some.
+    ``copies`` says how many rows each vector stands for. ``root`` holds for each vector the
+    first one known to be in its component; queries from other shards can join components.
+    """
 
-        As in :meth:`links`, a query whose beam is full of links goes on to a wider one.
-        What is left after the widest is scanned exactly and needs no audit.
+    def __init__(self, vectors: np.ndarray, copies: np.ndarray, threshold: float, recall: float):
+        self.vectors, self.copies, self.threshold = directions(vectors), copies, threshold
+        self.graph, self.root, self.beam = Graph(self.vectors.astype(np.float32)), np.arange(len(vectors)), BEAM
+        sample = self.vectors[np.unique(np.linspace(0, len(vectors) - 1, AUDIT).astype(int))]
+        aside = np.random.default_rng(1).normal(size=sample.shape)
+        aside -= np.einsum("nd,nd->n", aside, sample)[:, None] * sample
+        aside /= np.maximum(np.sqrt(np.einsum("nd,nd->n", aside, aside)), MARGIN)[:, None]
+        cosine = min(threshold + MARGIN, 1.0)
+        queries = directions(cosine * sample + np.sqrt(1 - cosine ** 2) * aside)
+        wanted = np.count_nonzero(queries @ self.vectors.T >= threshold)
+        while self.beam < len(vectors) and sum(len(a) for a, _ in self.links(queries)) < recall * wanted:
+            self.beam *= 2
+
+    def links(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs (query, vector of the shard) with a cosine of at least the threshold, in bounded parts."""
+        for lo in range(0, len(queries), 1024):
+            part = queries[lo:lo + 1024]
+            ids, near = self.graph.search(part.astype(np.float32), self.beam)
+            full = near[:, -1] >= self.threshold - MARGIN
+            row, place = np.nonzero((near >= self.threshold - MARGIN) & ~full[:, None])
+            node = ids[row, place]
+            sure = np.einsum("nd,nd->n", part[row], self.vectors[node]) >= self.threshold
+            yield lo + row[sure], node[sure]
+            rest = np.flatnonzero(full)
+            for few in np.array_split(rest, len(rest) // 64 + 1):
+                row, node = np.nonzero(part[few] @ self.vectors.T >= self.threshold)
+                yield lo + few[row], node
+
+    def meet(self, vectors: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Per query, the rows linked with it; and the roots of the shard's vectors, then of the queries.
+
+        Without vectors, the shard's own are the queries, and none is linked with itself.
         """
-        todo, beam = np.arange(len(queries)), self.beam
-        while len(todo) and beam <= WIDEST and beam < len(self.exact):
-            ids, near = self.graph.search(queries[todo], beam)
-            more = near[:, -1] >= self.threshold - MARGIN
-            row, place = np.nonzero((ids >= 0) & ~more[:, None])
-            if wanted[todo[row], ids[row, place]].sum() < recall * wanted[todo[~more]].sum():
-                return False
-            todo, beam = todo[more], beam * 4
-        return True
-
-    def links(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query row, shard row) with a cosine of at least the threshold."""
-        lengths = np.sqrt(np.einsum("nd,nd->n", vectors, vectors))
-        unit = (vectors / lengths[:, None]).astype(np.float32)
-        todo, beam, pairs = np.arange(len(vectors)), self.beam, []
-        least = self.threshold - MARGIN
-        while len(todo):
-            again = []
-            for part in np.array_split(todo, len(todo) // 1024 + 1):
-                if beam > WIDEST or beam >= len(self.exact):
-                    row, node = np.nonzero(unit[part] @ self.graph.vectors.T >= least)
-                else:
-                    ids, near = self.graph.search(unit[part], beam)
-                    more = near[:, -1] >= least
-                    again.append(part[more])
-                    row, place = np.nonzero((near >= least) & ~more[:, None])
-                    node = ids[row, place]
-                pairs.append((part[row], node))
-            todo, beam = np.concatenate(again) if again else np.zeros(0, int), beam * 4
-        a, b = (np.concatenate(x) for x in zip(*pairs))
-        sure = []
-        for lo in range(0, len(a), 100_000):
-            i, j = a[lo:lo + 100_000], b[lo:lo + 100_000]
-            cosine = np.einsum("nd,nd->n", vectors[i], self.exact[j]) / (lengths[i] * self.lengths[j])
-            sure.append(cosine >= self.threshold)
-        sure = np.concatenate(sure) if sure else np.zeros(0, bool)
-        return a[sure], b[sure]
+        n = len(self.vectors)
+        queries = self.vectors if vectors is None else directions(vectors)
+        place = np.arange(len(queries)) + (0 if vectors is None else n)
+        root = self.root if vectors is None else np.concatenate([self.root, place])
+        links = np.zeros(len(queries))
+        for a, b in self.links(queries):
+            other = place[a] != b
+            a, b = a[other], b[other]
+            links += np.bincount(a, self.copies[b], len(queries))
+            new = root[place[a]] != root[b]
+            if new.any():  # most links of a large group lie inside what is already joined
+                root = local_roots(np.concatenate([place[a[new]], np.arange(len(root))]), np.concatenate([b[new], root]), len(root))
+        return links, root
 
 
 def _search(threshold: float, recall: float):
@@ -106,42 +106,31 @@ def _search(threshold: float, recall: float):
         return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (ids, links, root)], ["id", "links", "root"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, own, shard, ids, copies = None, [], None, None, None
+        task, own, shard, ids = None, [], None, None
 
-        def opened() -> tuple[Shard, np.ndarray, np.ndarray, pa.RecordBatch]:
-            vectors = matrix(own)
-            shard = Shard(vectors, threshold, recall)
+        def opened() -> tuple[Shard, np.ndarray, pa.RecordBatch]:
             ids, copies = (np.concatenate([p.column(c).to_numpy() for p in own]) for c in ("id", "copies"))
-            a, b = shard.links(vectors)
-            n = len(ids)
-            pairs = np.unique(np.concatenate([a * n + b, b * n + a]))  # found from either side
-            a, b = pairs // n, pairs % n
-            a, b = a[a != b], b[a != b]
-            return shard, ids, copies, result(ids, np.bincount(a, copies[b], n), ids[local_roots(a, b, n)])
-
-        for batch in batches:
-            keys = batch.column("task").to_numpy()
-            mine = batch.column("own").to_numpy(zero_copy_only=False)
-            cuts = np.flatnonzero((keys[1:] != keys[:-1]) | (mine[1:] != mine[:-1])) + 1
-            for lo, hi in zip([0, *cuts], [*cuts, len(keys)]):
-                if keys[lo] != task:
-                    if own and shard is None:
-                        yield opened()[-1]
-                    task, own, shard = keys[lo], [], None
-                part = batch.slice(lo, hi - lo)
-                if mine[lo]:
-                    own.append(part)
-                    continue
-                if shard is None:
-                    shard, ids, copies, inside = opened()
-                    yield inside
-                a, b = shard.links(matrix([part]))
-                other = part.column("id").to_numpy()
-                first = np.full(len(other), np.iinfo(np.int64).max)
-                np.minimum.at(first, a, ids[b])
-                yield result(other, np.bincount(a, copies[b], len(other)), np.where(first < np.iinfo(np.int64).max, first, other))
-                # every further shard vector is tied to the query that met it
-                yield result(ids[b], np.zeros(len(b)), other[a])
+            shard = Shard(matrix(own), copies, threshold, recall)
+            links, shard.root = shard.meet()
+            return shard, ids, result(ids, links, ids[shard.root])
+
+        for (key, mine), part in runs(batches, "task", "own"):
+            if key != task:
+                if own and shard is None:
+                    yield opened()[-1]
+                task, own, shard = key, [], None
+            if mine:
+                own.append(part)
+                continue
+            if shard is None:
+                shard, ids, inside = opened()
+                yield inside
+            links, root = shard.meet(matrix([part]))
+            other = part.column("id").to_numpy()
+            yield result(other, links, np.concatenate([ids, other])[root[len(ids):]])
+            joined = np.flatnonzero((shard.root == np.arange(len(ids))) & (root[:len(ids)] != shard.root))
+            yield result(ids[joined], np.zeros(len(joined)), ids[root[joined]])
+            shard.root = root[:len(ids)]
         if own and shard is None:
             yield opened()[-1]
     return search
@@ -156,11 +145,15 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.93, recall: floa
     component_id). Vectors without a label or without a direction (null, zero, null or
     non-finite components) link with nothing; neither do vectors of different lengths.
     Equal vectors are searched once, whatever their number.
+
+    Rows count by themselves where a vec_id is repeated. Missing ids are passed over when
+    the smallest is chosen; where no row of a component has one, component_id is null and
+    all its rows are kept. An empty table gives an empty result.
     """
     rows = embeddings.select("vec_id", "label", "embedding")
     good = rows.filter(usable(F.col("embedding")) & F.col("label").isNotNull())
-    classes = cut_lineage(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
-                          .withColumn("size", F.size("embedding")))
+    classes = cut_lineage(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+                          .withColumns({"size": F.size("embedding"), "id": F.monotonically_increasing_id()}))
     shards = classes.groupBy("label", "size").agg(F.ceil(F.count(F.lit(1)) / shard_size).cast("int").alias("shards"))
     tasks = (classes.join(shards, ["label", "size"]).withColumn("home", F.pmod(F.xxhash64("id"), F.col("shards")).cast("int"))
              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
@@ -170,10 +163,13 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.93, recall: floa
                         .mapInArrow(_search(threshold, recall), "id long, links long, root long"))
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))
     parts = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    summary = classes.join(linked, "id").join(parts, "id", "left").select(
-        "label", "embedding", (F.col("copies") - 1 + F.col("links")).alias("n_links"),
-        F.coalesce("component", "id").alias("component_id"))
+    grouped = cut_lineage(classes.join(linked, "id").join(parts, "id", "left").select(
+        "label", "embedding", "first_id", (F.col("copies") - 1 + F.col("links")).alias("n_links"),
+        F.coalesce("component", "id").alias("component")))
+    first = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count(F.lit(1)).alias("n"))
+    summary = join_counted(grouped, first, ["component"]).select(
+        "label", "embedding", "n_links", "component_id", F.lit(True).alias("searched"))
     return (rows.join(summary, ["label", "embedding"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+                    F.when(F.col("searched"), F.col("component_id")).otherwise(F.col("vec_id")).alias("component_id"))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

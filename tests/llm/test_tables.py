@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from cardwise.llm.components import connected_components
+from cardwise.llm.components import connected_components, local_roots
 from cardwise.llm.frames import join_counted
 from cardwise.llm.mixing import draw, mix_sources
 from cardwise.llm.reply_trees import best_paths, escape, format_paths, read_back, replies_in_order, unescape
 from cardwise.llm.sharding import assign_shards, least_loaded
-from cardwise.llm.similar_vectors import WIDEST, Shard, similar_vectors
+from cardwise.llm.similar_vectors import BEAM, Shard, similar_vectors
 from cardwise.llm.url_filter import filter_urls, fit_urls, rule_labels
 
 
@@ -86,21 +86,32 @@ def test_similar_vectors_equal_brute_force(spark):
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")
     unit = x / np.linalg.norm(x, axis=1)[:, None]
     links = (unit @ unit.T >= 0.93) & (label[:, None] == label[None, :])
-    expected = {i: int(n) - 1 for i, n in enumerate(links.sum(axis=1))} | {i: 0 for i in range(900, 905)}
+    first = local_roots(*np.nonzero(links), len(x))
+    expected = {i: (int(links[i].sum()) - 1, int(first[i]), i == first[i]) for i in range(len(x))}
+    expected |= {i: (0, i, True) for i in range(900, 905)}
     for size in (64, 10_000):
         got = similar_vectors(table, shard_size=size).collect()
-        assert {r["vec_id"]: r["n_links"] for r in got} == expected
+        assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in got} == expected
+
+
+def test_similar_vectors_without_good_ids(spark):
+    a, b, c = [1.0, 0.0], [0.0, 1.0], [-1.0, 0.0]
+    rows = [(None, a), (7, a), (7, b), (None, c), (None, c)]
+    table = spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id long, embedding array<double>, label int")
+    got = sorted((tuple(r) for r in similar_vectors(table).collect()), key=repr)
+    assert got == sorted([(None, 1, 7, False), (7, 1, 7, True), (7, 0, 7, True), (None, 1, None, True), (None, 1, None, True)], key=repr)
+    assert similar_vectors(table.limit(0)).count() == 0
 
 
 def test_a_large_group_leaves_the_graph_search_on(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(3000, 16))
     x[:900] = x[0] + rng.normal(size=(900, 16)) * 0.05
-    shard = Shard(x, 0.93, 0.99)
-    assert shard.beam <= WIDEST
+    shard = Shard(x, np.ones(len(x)), 0.93, 0.99)
+    assert shard.beam <= 4 * BEAM
     unit = x / np.linalg.norm(x, axis=1)[:, None]
     wanted = unit @ unit.T >= 0.93
-    a, b = shard.links(x)
+    a, b = (np.concatenate(p) for p in zip(*shard.links(unit)))
     found = np.zeros(wanted.shape, bool)
     found[a, b] = True
     assert not (found & ~wanted).any() and found[:900].sum() == wanted[:900].sum()
