@@ -12,8 +12,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,34 +74,6 @@ def score_cards(features: DataFrame, model: TreeModel) -> DataFrame:
         "probability_pct", format_percent("probability"))
 
 
-def staged_margins(frame: DataFrame, model: TreeModel, carry: tuple[str, ...] = (LABEL,), after: int = 0) -> DataFrame:
-    """Margin of every row after each number of trees r = after + 1 .. n_trees.
-
-    One output row per input row and round: the carried columns, round and
-    margin. Batches go to and from Arrow without pandas, as the output is many
-    times the input.
-    """
-    names = model.feature_names
-    shipped = frame.sparkSession.sparkContext.broadcast(model)
-    carried = [frame.schema[c] for c in carry]
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in carried]
-                       + ["round int", "margin double"])
-
-    def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shipped.value
-        rounds = np.arange(after + 1, m.n_trees + 1, dtype=np.int32)
-        for batch in batches:
-            x = np.column_stack([batch.column(n).to_numpy(zero_copy_only=False).astype(np.float64)
-                                 for n in names])
-            staged = m.init_score + np.cumsum(m.value[leaf_index(m, x)], axis=1)[:, after:]
-            arrays = [pa.compute.take(batch.column(c), pa.array(np.repeat(
-                np.arange(batch.num_rows), len(rounds)))) for c in carry]
-            arrays += [pa.array(np.tile(rounds, batch.num_rows)), pa.array(staged.reshape(-1))]
-            yield pa.RecordBatch.from_arrays(arrays, names=[*carry, "round", "margin"])
-
-    return frame.select(*dict.fromkeys([*carry, *names])).mapInArrow(stage, schema)
-
-
 def classify_cards(scored: DataFrame, threshold: float) -> DataFrame:
     """Business (1) when the probability reaches the threshold, else consumer (0)."""
     predicted = (F.col("probability") >= F.lit(threshold)).cast("byte")

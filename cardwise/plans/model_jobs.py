@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.functions.columns import CARD, FEATURE_TABLE_COLUMNS, LABEL, MODEL_INPUTS
-from cardwise.operators import attribution, inspection, ranking, scoring
+from cardwise.operators import attribution, inspection, ranking, scoring, staging
 from cardwise.operators.monitoring import drift_report
 from cardwise.plans.jobs import features_of, stored_features
 from cardwise.plans.tables import MODEL_INFO, MODEL_NODES, read_labeled, read_table
@@ -89,16 +89,17 @@ def best_f1_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.best_f1_threshold(ranking.pr_curve(ranked_scores(cut_lineage(scored))))
 
 
-def staged_auc(features: DataFrame, model: TreeModel) -> DataFrame:
-    """AUC of the model truncated to its first r trees, for every r."""
-    staged = scoring.staged_margins(features, model).withColumn("rank_score", F.round("margin", 6))
-    return ranking.roc_auc(staged, "rank_score", groups=["round"]).select("round", "auc")
+def staged_auc(cards: DataFrame, model: TreeModel) -> DataFrame:
+    """AUC of the model truncated to its first r trees, for every r; the cards must be a stored table."""
+    aucs = staging.staged_auc(staging.staged_counts(cards, model).withColumn("model", F.lit(0)))
+    one_label = F.raise_error(F.lit("AUC needs both classes among the cards")).cast("double")
+    return aucs.select("round", F.coalesce("auc", one_label).alias("auc"))
 
 
 def staged_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC of the saved model after each number of trees."""
     _, _, model = saved_model(spark, data_dir)
-    return staged_auc(features_of(spark, data_dir), model)
+    return staged_auc(cut_lineage(scoring.design_matrix(features_of(spark, data_dir), model.feature_names)), model)
 
 
 def early_stopping_round_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.functions.columns import CARD, LABEL, MODEL_INPUTS
-from cardwise.operators import boosting, ranking, scoring
+from cardwise.operators import boosting, ranking, scoring, staging
 from cardwise.operators.boosting import BoostParams
 from cardwise.operators.folds import assign_folds, split_cards
 from cardwise.sources.model_store import TreeModel, info_frame, model_from_pandas, save_model
@@ -54,11 +54,9 @@ def _stacked(parts: list[DataFrame]) -> DataFrame:
 
 def held_out_aucs(design: DataFrame, models: dict[int, tuple[TreeModel, int]], after: int) -> DataFrame:
     """AUC of every model (node table, fold it left out) on that fold, for each round past ``after``."""
-    staged = _stacked([
-        scoring.staged_margins(design.filter(F.col("fold") == fold), model, after=after).withColumn("model", F.lit(m))
-        for m, (model, fold) in models.items()])
-    return ranking.roc_auc(staged.withColumn("rank_score", F.round("margin", 6)), "rank_score",
-                           groups=["model", "round"], fail_on_one_class=False).select("model", "round", "auc")
+    return staging.staged_auc(_stacked([
+        staging.staged_counts(design.filter(F.col("fold") == fold), model, after).withColumn("model", F.lit(m))
+        for m, (model, fold) in models.items()]))
 
 
 def cross_validate_grid(design: DataFrame, grid: Sequence[BoostParams], k: int = 5, patience: int = 50,
