@@ -60,17 +60,19 @@ def transaction_flags(tx: DataFrame, home: str = HOME_COUNTRY,
 # wider ones make the per-bucket table smaller for ordinary cards.
 BUCKET_MINUTES = 60
 UNTIMED_SLOTS = 256
+# Rows of one card and time that one task writes; more are spread over other tasks.
+SAME_TIME_ROWS = 10_000
 
 
-def _with_buckets(tx: DataFrame, bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
+def _with_buckets(tx: DataFrame, bucket_minutes: int = BUCKET_MINUTES, spread: str = AMOUNT) -> DataFrame:
     """Add the (date, slot) time bucket and the zone-free instant of each row.
 
-    Rows without a time have no gap and need no order, so their amounts spread
-    them over negative slots instead of one bucket per card.
+    Rows without a time have no gap and need no order, so another column, by default the
+    amount, spreads them over negative slots instead of one bucket per card.
     """
     ts = F.col(TS)
     minute_of_day = F.hour(ts) * 60 + F.minute(ts)
-    untimed = -1 - F.pmod(F.xxhash64(AMOUNT), F.lit(UNTIMED_SLOTS))
+    untimed = -1 - F.pmod(F.xxhash64(spread), F.lit(UNTIMED_SLOTS))
     return tx.withColumns({"date": F.to_date(ts),
                            "slot": F.coalesce(F.floor(minute_of_day / bucket_minutes), untimed).cast("int"),
                            "us": epoch_micros(ts)})
@@ -114,25 +116,38 @@ def _gaps_across_buckets(buckets: DataFrame, card: Sequence[str] = (CARD,)) -> D
         "cross_gap", whole_minutes_between(F.lag("last_us").over(w), F.col("first_us")))
 
 
-def transaction_gaps(tx: DataFrame, bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
+def transaction_gaps(tx: DataFrame, bucket_minutes: int = BUCKET_MINUTES,
+                     same_time_rows: int = SAME_TIME_ROWS) -> DataFrame:
     """Whole minutes since the same card's previous transaction, for every row.
 
     Null for a card's first timed row and for rows without a time; equal times
     give 0 except for the one row that carries the gap from the earlier time.
+
+    Rows that agree in card, time and label are counted before the shuffle, and only
+    these counts are put in order. What exceeds same_time_rows rows of one time needs no
+    order and is written by many tasks.
     """
-    # a key without nulls serves the window, the grouping and the join alike, so the
-    # rows are shuffled once for all three
+    times = tx.groupBy(CARD, TS, LABEL).agg(F.count(F.lit(1)).alias("n"))
+    # a key without nulls serves the window, the grouping and the join alike
     key = ["_ck", "_cn"]
-    keyed = tx.select(CARD, TS, LABEL, AMOUNT, F.coalesce(F.col(CARD), F.lit("")).alias("_ck"),
-                      F.col(CARD).isNull().alias("_cn"))
-    rows = _gaps_within_buckets(_with_buckets(keyed, bucket_minutes), key)
+    keyed = times.filter(F.col(TS).isNotNull()).withColumns(
+        {"_ck": F.coalesce(F.col(CARD), F.lit("")), "_cn": F.col(CARD).isNull()})
+    rows = _gaps_within_buckets(_with_buckets(keyed, bucket_minutes, "n"), key)
     buckets = rows.groupBy(*key, "date", "slot").agg(F.min("us").alias("first_us"), F.max("us").alias("last_us"))
     prev = _gaps_across_buckets(buckets, key).select(*key, "date", "slot", F.col("cross_gap").alias("_bucket_gap"))
-    joined = rows.join(prev, [*key, "date", "slot"], "left")
-    return joined.select(
-        CARD, TS, LABEL,
-        F.when(F.col("us").isNotNull(), F.coalesce("gap", "_bucket_gap")).cast("long")
-        .alias("time_diff_mins"))
+    ordered = rows.join(prev, [*key, "date", "slot"], "left").select(
+        CARD, TS, LABEL, F.coalesce("gap", "_bucket_gap").alias("gap"),
+        F.explode(F.sequence(F.lit(1), F.least("n", F.lit(same_time_rows)))).alias("i"))
+    first = F.when(F.col("i") == 1, F.col("gap")).otherwise(0)
+
+    written = F.when(F.col(TS).isNull(), 0).otherwise(same_time_rows)
+    rest = times.withColumn("n", F.col("n") - written).filter("n > 0")
+    parts = rest.withColumn("part", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / same_time_rows))))
+    size = F.least(F.lit(same_time_rows), F.col("n") - F.col("part") * same_time_rows)
+    spread = parts.repartition(CARD, TS, "part").select(CARD, TS, LABEL, F.explode(F.sequence(F.lit(1), size)).alias("i"))
+    no_gap = F.when(F.col(TS).isNotNull(), 0)
+    return ordered.select(CARD, TS, LABEL, first.cast("long").alias("time_diff_mins")).unionByName(
+        spread.select(CARD, TS, LABEL, no_gap.cast("long").alias("time_diff_mins")))
 
 
 # --------------------------------------------------------------------------- day level

@@ -162,6 +162,23 @@ def test_profile_does_not_depend_on_partitioning(spark, data_root):
     assert_same_rows(a, b)
 
 
+def test_many_rows_at_one_time_are_written_by_many_tasks(spark):
+    # invented rows: one card with 5,000 rows at one time, one before, one after and 30 without a time
+    one = "timestamp_ntz'2024-01-01 10:00:00'"
+    when = f"CASE WHEN id = 0 THEN {one} - interval 7 minutes WHEN id = 1 THEN {one} + interval 90 seconds WHEN id > 31 THEN {one} END"
+    tx = spark.range(5_032).selectExpr("'a' AS card_number", f"{when} AS transaction_timestamp", "CAST(id % 2 AS TINYINT) AS target")
+    gaps = feat.transaction_gaps(tx, same_time_rows=100).withColumn("task", F.spark_partition_id())
+    with_aqe = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = gaps.toPandas()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", with_aqe)
+    assert len(rows) == 5_032 and rows["time_diff_mins"].isna().sum() == 31
+    assert sorted(rows["time_diff_mins"].dropna())[-3:] == [0, 1, 7]
+    assert rows[rows["time_diff_mins"] == 0]["task"].nunique() > 4
+
+
 def test_transaction_gaps_brute_force(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     from cardwise.plans.tables import read_labeled
