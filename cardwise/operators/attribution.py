@@ -5,18 +5,21 @@ leaf value times, for each feature j on the path, either the indicator o_j
 that the row meets every condition on j along the path (j in S) or the
 share z_j of training cover that follows those conditions (j not in S).
 Conditions on a feature repeated along the path merge into one interval, so
-o_j and z_j are exact for repeats. The leaf's game depends only on its d <= 5
-path features, so its Shapley values depend only on which of them the row
-meets: a pattern of d bits. All 2^d patterns are tabulated once per model;
-tasks then only compute each row's pattern per leaf and add table entries.
+o_j and z_j are exact for repeats. With t drawn
+evenly from 0 to 1, the Shapley value of feature i is the leaf value times
+(o_i - z_i) times the mean over t of the product of t o_j + (1 - t) z_j over the
+other features of the path. That product is a polynomial in t, so a few Gauss points
+give its mean exactly, and the work per leaf grows with the square of its features.
+
+A leaf with few features has few patterns of met and unmet features: these are
+tabulated once per model, and tasks only look them up. Leaves with more features than
+TABLE_FEATURES are worked out for each row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
-from math import factorial
 
 import numpy as np
 import pyarrow as pa
@@ -28,26 +31,41 @@ from cardwise.functions.columns import CARD
 from cardwise.sources.model_store import TreeModel
 
 
+TABLE_FEATURES = 8
+DEEP_CELLS = 2_000_000     # row and path feature pairs worked out at a time
+
+
+@dataclass
+class Paths:
+    """Leaves with the intervals of their path features; unused slots add nothing."""
+
+    value: np.ndarray          # (leaves,)
+    feature: np.ndarray        # (leaves, slots)
+    lo: np.ndarray             # a row meets a slot when lo < x <= hi
+    hi: np.ndarray
+    z: np.ndarray              # share of the cover that follows the slot's conditions
+    used: np.ndarray
+
+    def met(self, x: np.ndarray) -> np.ndarray:
+        """(rows, leaves, slots): whether each row meets each slot."""
+        xv = x[:, self.feature]
+        return (xv > self.lo) & (xv <= self.hi)
+
+    def by_feature(self, n_features: int) -> np.ndarray:
+        """(slots, leaves, features): 1 where a slot of a leaf holds the feature."""
+        return (self.used[:, :, None] & (self.feature[:, :, None] == np.arange(n_features))).transpose(1, 0, 2).astype(float)
+
+
 @dataclass
 class ShapTables:
-    """Per-leaf path intervals and pattern tables of a model."""
+    """What tasks need of a model to attribute its margins."""
 
     n_features: int
     base_value: float
-    pair_leaf: np.ndarray      # for each (leaf, path feature) pair: leaf number
-    pair_feature: np.ndarray   # feature index
-    pair_lo: np.ndarray        # the row meets the path when lo < x <= hi
-    pair_hi: np.ndarray
-    pair_bit: np.ndarray       # bit of the pair in the leaf's pattern
-    leaf_offset: np.ndarray    # first row of the leaf's block in table
-    table: np.ndarray          # (sum over leaves of 2^d, max_d) contributions
-    slot_onehot: np.ndarray    # (max_d, n_leaves, n_features): slot of a leaf -> its feature
-    pair_start: np.ndarray     # first pair of each leaf that has path features
-    leaf_has_pairs: np.ndarray
-    n_leaves: int
-    slot_feature: np.ndarray = None   # (n_leaves, max_d) feature of each path slot, 0 if unused
-    slot_lo: np.ndarray = None        # (n_leaves, max_d) interval of each slot; empty if unused
-    slot_hi: np.ndarray = None
+    shallow: Paths
+    offset: np.ndarray         # first row of each shallow leaf's block in table
+    table: np.ndarray          # (slots, sum over shallow leaves of 2^slots) contributions
+    deep: Paths
 
 
 def _leaf_paths(model: TreeModel):
@@ -73,109 +91,66 @@ def _leaf_paths(model: TreeModel):
             stack.append((child, nxt))
 
 
-def _shapley_weights(d: int) -> np.ndarray:
-    return np.array([factorial(s) * factorial(d - s - 1) / factorial(d) for s in range(d)])
-
-
-def _pattern_table(values: np.ndarray, z: np.ndarray) -> np.ndarray:
-    """Shapley values of every slot for every pattern, for leaves sharing d.
-
-    values: (L,), z: (L, d). Returns (L, 2^d, d).
-    """
-    n_leaves, d = z.shape
-    weights = _shapley_weights(d)
-    out = np.zeros((n_leaves, 1 << d, d))
-    for pattern in range(1 << d):
-        o = np.array([(pattern >> j) & 1 for j in range(d)], dtype=np.float64)
-        for i in range(d):
-            others = [j for j in range(d) if j != i]
-            total = np.zeros(n_leaves)
-            for size in range(d):
-                for subset in combinations(others, size):
-                    if any(o[j] == 0 for j in subset):
-                        continue  # a feature in S that the row fails zeroes the term
-                    rest = [j for j in others if j not in subset]
-                    term = np.prod(z[:, rest], axis=1) if rest else np.ones(n_leaves)
-                    total += weights[size] * term
-            out[:, pattern, i] = values * total * (o[i] - z[:, i])
-    return out
-
-
-def build_tables(model: TreeModel) -> ShapTables:
-    """Tabulate the model once on the Spark driver; its size follows the model."""
-    leaves = list(_leaf_paths(model))
-    n_leaves = len(leaves)
-    max_d = max((len(c) for _, _, c in leaves), default=0)
-    base = model.init_score
-    pair_leaf, pair_feature, pair_lo, pair_hi, pair_bit = [], [], [], [], []
-    table_feature = np.full((n_leaves, max(max_d, 1)), -1, np.int64)
-    by_depth: dict[int, list[int]] = {}
-    zs: list[np.ndarray] = []
-    for k, (idx, value, cond) in enumerate(leaves):
-        feats = sorted(cond)
-        cover_share = np.prod([cond[f][2] for f in feats]) if feats else 1.0
-        base += value * cover_share
-        for bit, f in enumerate(feats):
-            lo, hi, _ = cond[f]
-            pair_leaf.append(k), pair_feature.append(f), pair_lo.append(lo)
-            pair_hi.append(hi), pair_bit.append(bit)
-            table_feature[k, bit] = f
-        zs.append(np.array([cond[f][2] for f in feats]))
-        by_depth.setdefault(len(feats), []).append(k)
-    sizes = np.array([1 << len(c) for _, _, c in leaves], np.int64)
-    leaf_offset = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
-    table = np.zeros((int(sizes.sum()), max(max_d, 1)))
-    values = np.array([v for _, v, _ in leaves])
-    for d, ks in by_depth.items():
-        if d == 0:
-            continue
-        ks = np.array(ks)
-        block = _pattern_table(values[ks], np.stack([zs[k] for k in ks]))
-        rows = leaf_offset[ks][:, None] + np.arange(1 << d)[None, :]
-        table[rows.reshape(-1), :d] = block.reshape(-1, d)
-    slot_onehot = np.zeros((table.shape[1], n_leaves, len(model.feature_names)))
-    for slot in range(table.shape[1]):
-        used = table_feature[:, slot] >= 0
-        slot_onehot[slot, np.nonzero(used)[0], table_feature[used, slot]] = 1.0
-    pair_leaf_arr = np.array(pair_leaf, np.int64)
-    leaf_has_pairs = np.bincount(pair_leaf_arr, minlength=n_leaves) > 0
-    pair_start = np.searchsorted(pair_leaf_arr, np.nonzero(leaf_has_pairs)[0])
-    slots = table.shape[1]
-    slot_feature = np.zeros((n_leaves, slots), np.int64)
-    slot_lo = np.full((n_leaves, slots), np.inf)   # an unused slot is never met: bit 0
-    slot_hi = np.full((n_leaves, slots), -np.inf)
-    bits = np.array(pair_bit, np.int64)
-    slot_feature[pair_leaf_arr, bits] = np.array(pair_feature, np.int64)
-    slot_lo[pair_leaf_arr, bits] = np.array(pair_lo)
-    slot_hi[pair_leaf_arr, bits] = np.array(pair_hi)
-    return ShapTables(
-        n_features=len(model.feature_names), base_value=float(base),
-        pair_leaf=pair_leaf_arr, pair_feature=np.array(pair_feature, np.int64),
-        pair_lo=np.array(pair_lo), pair_hi=np.array(pair_hi), pair_bit=bits,
-        leaf_offset=leaf_offset, table=table, slot_onehot=slot_onehot, pair_start=pair_start,
-        leaf_has_pairs=leaf_has_pairs, n_leaves=n_leaves, slot_feature=slot_feature,
-        slot_lo=slot_lo, slot_hi=slot_hi)
+def _leaf_contributions(o: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """Shapley values of the slots of leaves worth 1 (last axis: slots), given which are met."""
+    points, weights = np.polynomial.legendre.leggauss((z.shape[-1] + 1) // 2)
+    total = 0.0
+    for t, w in zip((points + 1) / 2, weights / 2):
+        factor = t * o + (1 - t) * z
+        others = np.ones(factor.shape)
+        others[..., 1:] = np.cumprod(factor[..., :-1], axis=-1)
+        others[..., :-1] *= np.cumprod(factor[..., :0:-1], axis=-1)[..., ::-1]
+        total = total + w * others
+    return total * (o - z)
+
+
+def _paths(leaves: list[tuple[float, dict]]) -> Paths:
+    """Arrays of (value, {feature: (lo, hi, z)}), with as many slots as the longest path."""
+    shape = (len(leaves), max((len(c) for _, c in leaves), default=0) or 1)
+    p = Paths(np.array([v for v, _ in leaves], float), np.zeros(shape, np.int64), np.full(shape, np.inf),
+              np.full(shape, -np.inf), np.ones(shape), np.zeros(shape, bool))
+    for k, (_, cond) in enumerate(leaves):
+        for slot, f in enumerate(sorted(cond)):
+            p.feature[k, slot], p.used[k, slot] = f, True
+            p.lo[k, slot], p.hi[k, slot], p.z[k, slot] = cond[f]
+    return p
+
+
+def build_tables(model: TreeModel, table_features: int = TABLE_FEATURES) -> ShapTables:
+    """Lay out the model once on the Spark driver; the size follows the model."""
+    leaves = [(value, cond) for _, value, cond in _leaf_paths(model)]
+    base = model.init_score + sum(v * np.prod([c[2] for c in cond.values()]) for v, cond in leaves)
+    shallow = _paths([leaf for leaf in leaves if len(leaf[1]) <= table_features])
+    deep = _paths([leaf for leaf in leaves if len(leaf[1]) > table_features])
+    used = shallow.used.sum(axis=1)
+    offset = np.concatenate([[0], np.cumsum(1 << used)]).astype(np.int64)
+    table = np.zeros((shallow.used.shape[1], offset[-1]))
+    for d in np.unique(used[used > 0]):
+        same = np.flatnonzero(used == d)
+        patterns = (np.arange(1 << d)[:, None] >> np.arange(d)) & 1
+        block = _leaf_contributions(patterns[None], shallow.z[same, None, :d]) * shallow.value[same, None, None]
+        table[:d, (offset[same][:, None] + np.arange(1 << d)).ravel()] = block.reshape(-1, d).T
+    return ShapTables(len(model.feature_names), float(base), shallow, offset[:-1], table, deep)
 
 
 def shap_matrix(t: ShapTables, x: np.ndarray, chunk: int = 256) -> np.ndarray:
     """Contributions (rows x features) for a batch of feature rows."""
-    n = x.shape[0]
-    out = np.zeros((n, t.n_features))
-    slots = t.table.shape[1]
-    by_slot = np.ascontiguousarray(t.table.T)                       # (slots, table rows)
-    for start in range(0, n, chunk):
-        xs = x[start:start + chunk]
-        m = xs.shape[0]
-        xv = xs[:, t.slot_feature]                                  # (m, leaves, slots)
-        met = (xv > t.slot_lo) & (xv <= t.slot_hi)
-        pattern = met[:, :, 0].astype(np.int64)
-        for slot in range(1, slots):
-            pattern |= met[:, :, slot].astype(np.int64) << slot
-        rows = t.leaf_offset[None, :] + pattern                     # (m, leaves)
-        acc = np.zeros((m, t.n_features))
-        for slot in range(slots):
-            acc += by_slot[slot][rows] @ t.slot_onehot[slot]
-        out[start:start + m] = acc
+    out = np.zeros((len(x), t.n_features))
+    slots = t.shallow.by_feature(t.n_features)
+    for start in range(0, len(x), chunk):
+        met = t.shallow.met(x[start:start + chunk])
+        rows = np.broadcast_to(t.offset, met.shape[:2]).copy()      # (rows, leaves): place in the table
+        for slot in range(len(slots)):
+            rows += met[:, :, slot].astype(np.int64) << slot
+        for slot in range(len(slots)):
+            out[start:start + chunk] += t.table[slot][rows] @ slots[slot]
+    if len(t.deep.value):
+        slots = t.deep.by_feature(t.n_features).transpose(1, 0, 2).reshape(-1, t.n_features)
+        few = max(1, DEEP_CELLS // t.deep.used.size)
+        for start in range(0, len(x), few):
+            o = t.deep.met(x[start:start + few]) | ~t.deep.used
+            worth = _leaf_contributions(o, t.deep.z) * t.deep.value[:, None]
+            out[start:start + few] += worth.reshape(len(o), -1) @ slots
     return out
 
 

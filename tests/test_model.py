@@ -91,9 +91,9 @@ def random_model(rng, n_features=4, n_trees=3, depth=4):
 
 def test_shap_equals_brute_force_shapley_on_random_trees():
     rng = np.random.default_rng(7)
-    for _ in range(3):
+    for table_features in (8, 2, 0):  # all leaves looked up, some, none
         m = random_model(rng)
-        t = attribution.build_tables(m)
+        t = attribution.build_tables(m, table_features)
         x = rng.integers(0, 10, size=(6, 4)).astype(float)
         phi = attribution.shap_matrix(t, x)
         for row, p in zip(x, phi):
@@ -101,6 +101,34 @@ def test_shap_equals_brute_force_shapley_on_random_trees():
         assert np.allclose(t.base_value + phi.sum(1), scoring.margins(m, x))
 
 
+def test_shap_of_a_deep_tree():
+    # an invented tree that asks for one more of 14 inputs at every level
+    depth, rng = 14, np.random.default_rng(3)
+    names, rows = [f"f{i}" for i in range(depth)], []
+    for i in range(depth):
+        rows.append((0, 2 * i, names[i], 0.0, 2 * i + 1, 2 * i + 2, None, 2.0 ** (depth - i)))
+        rows.append((0, 2 * i + 1, None, None, None, None, float(i), 2.0 ** (depth - i - 1)))
+    rows.append((0, 2 * depth, None, None, None, None, 50.0, 1.0))
+    m = model_from_pandas(pd.DataFrame(rows, columns=NODES.columns), names, 0.5)
+    x = rng.normal(size=(500, depth))
+    x[0] = 1
+    t = attribution.build_tables(m)
+    phi = attribution.shap_matrix(t, x)
+    assert np.allclose(t.base_value + phi.sum(1), scoring.margins(m, x))
+    assert np.allclose(phi, attribution.shap_matrix(attribution.build_tables(m, depth), x))
+
+
+def test_attribution_spread_is_within_one_percent_of_the_rank(spark):
+    values = np.random.default_rng(4).normal(size=20_000) ** 3
+    rows = pd.DataFrame({"feature": np.where(np.arange(20_000) % 4, "a", "b"), "contribution": values})
+    got = attribution.attribution_spread(spark.createDataFrame(rows).repartition(7)).collect()
+    assert sorted(r["feature"] for r in got) == ["a", "b"]
+    for r in got:
+        ranked = np.sort(rows[rows["feature"] == r["feature"]]["contribution"].to_numpy())
+        for name, q in (("p05", 0.05), ("p25", 0.25), ("p50", 0.5), ("p75", 0.75), ("p95", 0.95)):
+            assert r[name] in ranked and abs(np.searchsorted(ranked, r[name]) - q * len(ranked)) <= 0.01 * len(ranked)
+
+
 def test_split_importance_and_top_features(spark):
     nodes = spark.createDataFrame(NODES)
     info = info_frame(spark, "fixture", NAMES + ["unused"], 0.0, 2, 0.5, {})
