@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardwise.llm.decontamination import find_passages
 from cardwise.llm.frames import bounded_sample
 from cardwise.llm.language import count_ngrams, identify_languages
+from cardwise.llm.license_names import count_license_names
 from cardwise.llm.licenses import find_licenses, fit_licenses
 from cardwise.llm.mixing import mix_sources
 from cardwise.llm.quality import fit_quality, score_quality
@@ -93,6 +94,11 @@ def license_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_licenses(docs, fit_licenses(docs))
 
 
+def license_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices of every document by family, found by the licence's name."""
+    return count_license_names(read_table(spark, data_dir, "documents"))
+
+
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from about GRADED_TEXTS labelled ones whose id hash is not held out."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
