@@ -208,3 +208,15 @@ def attribution_spread(attributions: DataFrame, accuracy: int = 10_000) -> DataF
         F.percentile_approx("contribution", qs, accuracy).alias("_p"))
     return p.select("feature", *[F.col("_p")[i].alias(n) for i, n in
                                  enumerate(["p05", "p25", "p50", "p75", "p95"])])
+
+
+def strongest_reasons(attributions: DataFrame, most: int = 3) -> DataFrame:
+    """Per card, up to ``most`` inputs that speak most for a business card, and their values.
+
+    Contributions are rounded to 6 places; ties go by name. A card has one row per model
+    input, so its list stays short.
+    """
+    c = F.round("contribution", 6)
+    ranked = F.array_sort(F.collect_list(F.when(c > 0, F.struct((-c).alias("c"), "feature", "value"))))
+    best = attributions.groupBy(CARD).agg(F.slice(ranked, 1, most).alias("best"))
+    return best.select(CARD, F.col("best.feature").alias("reasons"), F.col("best.value").alias("reason_values"))

@@ -8,9 +8,11 @@ compose live in :mod:`cardwise.operators`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwise.functions.columns import CARD, LABEL, TS
 from cardwise.operators import features as feat
+from cardwise.operators.cleaning import clean_transactions
 from cardwise.operators.monitoring import leakage_report
 from cardwise.operators.quality import source_quality
 from cardwise.plans.feature_job import read_features, write_features
@@ -57,6 +59,21 @@ def source_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_quality({"business": business, "consumer": consumer})
 
 
+def clean_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both files without repeats; clean rows and rows with a problem are stored apart.
+
+    The clean rows become the folder's current "clean_transactions", in place of those of
+    an earlier run, and the others its "set_aside_transactions".
+    """
+    business, consumer = read_sources(spark, data_dir)
+    path = fresh_path(spark, "clean_transactions")
+    rows = clean_transactions(labeled_transactions(business, consumer))
+    rows.withColumn("clean", F.col("problem").isNull()).write.partitionBy("clean").parquet(path)
+    publish(spark, "clean_transactions", data_dir, f"{path}/clean=true")
+    publish(spark, "set_aside_transactions", data_dir, f"{path}/clean=false")
+    return spark.read.parquet(path).select(*rows.columns)
+
+
 # --------------------------------------------------------------------------- row level
 
 def order_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from cardwise.functions.columns import CARD, FEATURE_TABLE_COLUMNS, LABEL, MODEL_INPUTS
 from cardwise.operators import attribution, inspection, ranking, scoring, staging
+from cardwise.operators.calibration import calibrate, fit_calibration
+from cardwise.operators.history import history_needed
 from cardwise.operators.monitoring import drift_report
+from cardwise.operators.ordering import number_in_order
 from cardwise.plans.jobs import features_of, stored_features
 from cardwise.plans.tables import MODEL_INFO, MODEL_NODES, read_labeled, read_table
 from cardwise.sources.model_store import (
@@ -112,6 +115,21 @@ def feature_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.feature_auc(features_of(spark, data_dir), FEATURE_TABLE_COLUMNS[2:], MODEL_INPUTS)
 
 
+def calibrate_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card's probability made to match the labels; the mapping is stored for new cards."""
+    scored = cut_lineage(_scored(spark, data_dir)[0])
+    mapping, path = fit_calibration(scored), fresh_path(spark, "calibration")
+    mapping.save(path)
+    publish(spark, "calibration", data_dir, path)
+    return calibrate(scored, mapping)
+
+
+def history_needed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of the saved model on each card's first 7, 30 and 90 days."""
+    _, _, model = saved_model(spark, data_dir)
+    return history_needed(read_labeled(spark, data_dir), model)
+
+
 # --------------------------------------------------------------------------- inspection
 
 def split_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,6 +245,26 @@ def attribution_summary_sample_job(spark: SparkSession, data_dir: str) -> DataFr
     return spark.read.parquet(_explain(spark, data_dir, None)[1])
 
 
+def business_lookalikes(cards: DataFrame, model: TreeModel) -> DataFrame:
+    """Consumer cards that the model takes for business cards, strongest first, with the
+    inputs that speak most for it. The cards must be a stored table."""
+    margin = F.round("margin", 6)
+    found = cut_lineage(scoring.score_cards(cards, model)
+                        .filter((F.col(LABEL) == 0) & (F.col("probability") >= model.best_threshold))
+                        .select(F.col(CARD).alias("_card"), "probability", (-margin).alias("_order"), F.lit(0).alias("_all")))
+    ranked = number_in_order(found, "_all", ["_order", "_card"], "rank")
+    design = cards.join(found, cards[CARD].eqNullSafe(found["_card"]), "left_semi")
+    reasons = attribution.strongest_reasons(attribution.feature_attributions(design, model))
+    return ranked.join(reasons, F.col("_card").eqNullSafe(F.col(CARD))).select(
+        F.col("rank").cast("long"), CARD, "probability", "reasons", "reason_values")
+
+
+def business_lookalikes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumer cards that behave like business cards, by the saved model."""
+    _, _, model = saved_model(spark, data_dir)
+    return business_lookalikes(cut_lineage(scoring.design_matrix(features_of(spark, data_dir), model.feature_names)), model)
+
+
 def drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance of every month's model inputs and scores from January 2024."""
     _, _, model = saved_model(spark, data_dir)
