@@ -1,6 +1,7 @@
 import itertools
 import math
 import os
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -9,9 +10,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cardwise.operators import attribution, inspection, ranking, scoring
+from cardwise.operators import attribution, inspection, ranking, scoring, staging
 from cardwise.plans import model_jobs
-from cardwise.sources.model_store import info_frame, load_model, model_from_pandas, read_model, save_model
+from cardwise.sources.model_store import (
+    NODE_COLUMNS, info_frame, load_model, model_from_pandas, read_model, save_model,
+)
 
 NODES = pd.DataFrame(
     [(0, 0, "amount_mean", 12000.0, 1, 2, None, 100.0), (0, 1, None, None, None, None, -1.0, 60.0),
@@ -89,6 +92,21 @@ def random_model(rng, n_features=4, n_trees=3, depth=4):
     return model_from_pandas(df, [f"f{j}" for j in range(n_features)], 0.3)
 
 
+def test_scoring_memory_does_not_follow_rows_times_trees():
+    """A long batch under a model of many trees is scored some rows at a time."""
+    trees = pd.DataFrame([(t, n, "a" if n == 0 else None, 0.5, 1 if n == 0 else None, 2 if n == 0 else None,
+                           n / 100, 1.0) for t in range(400) for n in range(3)], columns=NODE_COLUMNS)
+    model = model_from_pandas(trees, ["a"], 0.25)
+    x = np.tile([[0.0], [1.0]], (20_000, 1))
+    for score in (scoring.margins, lambda m, rows: staging._margin_keys(m, rows, 399)[:, 0] / 2e6):
+        tracemalloc.start()
+        margin = score(model, x)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert np.allclose(margin, np.tile([4.25, 8.25], 20_000))
+        assert peak < 60e6  # one number per row and tree would take 128 MB
+
+
 def test_shap_equals_brute_force_shapley_on_random_trees():
     rng = np.random.default_rng(7)
     for table_features in (8, 2, 0):  # all leaves looked up, some, none
