@@ -119,6 +119,21 @@ def test_shap_equals_brute_force_shapley_on_random_trees():
         assert np.allclose(t.base_value + phi.sum(1), scoring.margins(m, x))
 
 
+def test_tabulated_attributions_at_the_cuts_and_without_a_value():
+    """Rows on, beside and far off the thresholds, or with NaN, get what each leaf's conditions give."""
+    model = fixture_model()
+    edge = [12000.0, 10000.0, 15000.0, np.nextafter(12000.0, 0), np.nextafter(12000.0, 2e4), np.inf, -np.inf, np.nan]
+    x = np.array(list(itertools.product(edge, [16.5, 16.0, 17.0, np.nan, np.inf])))
+    tables = attribution.build_tables(model)
+    places, lo, hi = attribution._places(tables.shallow, x)
+    assert places.dtype == np.int8  # conditions compare places among the cuts, not the values
+    slots = [(places[tables.shallow.feature[:, s]] > lo[s]) & (places[tables.shallow.feature[:, s]] <= hi[s])
+             for s in range(len(lo))]
+    assert np.array_equal(np.stack(slots, axis=2).transpose(1, 0, 2), tables.shallow.met(x))
+    row_by_row = attribution.build_tables(model, table_features=0)
+    assert np.allclose(attribution.shap_matrix(tables, x, chunk=7), attribution.shap_matrix(row_by_row, x))
+
+
 def test_shap_of_a_deep_tree():
     # an invented tree that asks for one more of 14 inputs at every level
     depth, rng = 14, np.random.default_rng(3)
