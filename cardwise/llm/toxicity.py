@@ -27,6 +27,7 @@ from cardwise.llm.text import Words, slices
 
 HASH_BITS = 18
 BEGINNINGS = (4, 5)
+TEXT_BYTES = 1 << 19   # text whose terms a task works out at once
 
 
 @dataclass
@@ -58,7 +59,7 @@ def _terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarra
 def _fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the text by the list of its distinct terms."""
     for batch in batches:
-        for start, texts in slices(batch.column("text")):
+        for start, texts in slices(batch.column("text"), TEXT_BYTES):
             rows, terms, counts = _terms(texts)
             at = np.searchsorted(rows, np.arange(len(counts) + 1))
             lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(terms, pa.int32()))
@@ -119,7 +120,7 @@ def score_chain(docs: DataFrame, chain: Chain) -> DataFrame:
     def probabilities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, models = shared.value
         for batch in batches:
-            for start, texts in slices(batch.column("text")):
+            for start, texts in slices(batch.column("text"), TEXT_BYTES):
                 rows, terms, counts = _terms(texts, wanted)
                 p = np.zeros((len(counts), 0))
                 for model in models:
