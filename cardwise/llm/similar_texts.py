@@ -227,14 +227,15 @@ def _jaccard(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     _, token, count = np.unique(grams, return_inverse=True, return_counts=True)
     shared = count[token] > 1  # shingles of one text only never meet
     row, token = row[shared], token[shared]
-    common, width = np.zeros((n, n), np.float32), max(64, 8_000_000 // max(n, 1))
+    common, width = np.zeros((n, n), np.float32), max(64, 2_000_000 // max(n, 1))
     if len(token):
         token = np.unique(token, return_inverse=True)[1]
         cuts = np.searchsorted(token, np.arange(0, token[-1] + width + 1, width))
         for i, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])):
             has = np.zeros((n, min(width, token[-1] + 1 - i * width)), np.float32)
             has[row[lo:hi], token[lo:hi] - i * width] = 1
-            common += has @ has.T
+            for part in range(0, n, 256):  # the whole product would take as much as ``common``
+                common[part:part + 256] += has[part:part + 256] @ has.T
     for i in range(n):  # row by row, so that the matrix is held once
         common[i] /= np.maximum(size[i] + size - common[i], 1)
     return common

@@ -2,15 +2,18 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cardwise.llm.decontamination import find_passages
 from cardwise.llm.language import count_ngrams, identify_languages
 from cardwise.llm.licenses import find_licenses, fit_licenses
-from cardwise.llm.similar_texts import runs_for_recall, similar_texts
+from cardwise.llm.similar_texts import _jaccard, _sketches, runs_for_recall, similar_texts
 from cardwise.llm.toxicity import fit_chain, score_chain
 
 ODD = [(9001, None), (9002, ""), (9003, " \n "), (9004, "one"), (9005, "word " * 30_000)]
@@ -33,6 +36,26 @@ def shingled(text):
     return [tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))] if words else []
 
 
+def peak_mb(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_tasks_that_compare_texts_need_little_memory():
+    texts = pa.array(["some words of a text that was made up for this test " * 20] * 5_000)
+    ids = pa.array(np.arange(len(texts)))
+    batch = pa.record_batch([ids, ids, texts], names=["row", "doc_id", "text"])
+    assert peak_mb(lambda: list(_sketches([batch]))) < 60
+    # 2,000 sets of the same 40 shingles and 10 of their own pairs
+    own = np.repeat(np.arange(1_000), 2)[:, None] * 10 + np.arange(10) + 40
+    grams = np.hstack([np.tile(np.arange(40), (2_000, 1)), own]).astype(np.uint64).ravel()
+    assert peak_mb(lambda: _jaccard(grams, np.arange(2_001) * 50)) < 45
+
+
 def test_similar_texts_equal_brute_force(spark):
     rows = corpus() + ODD + [(9006, "One!")]
     got = {r["doc_id"]: r for r in similar_texts(
