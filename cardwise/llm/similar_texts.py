@@ -163,22 +163,23 @@ def _candidates(classes: DataFrame, threshold: float, recall: float) -> DataFram
     for depth in range(1, DEPTH + 1):
         nodes = cut_lineage(nodes)
         sizes = nodes.groupBy("run", "path").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-        buckets = join_counted(nodes, sizes, ["run", "path"]).join(classes, "id")
         done = F.lit(True) if depth == DEPTH else F.col("n") <= BUCKET
         # a bucket that stays large holds texts that agree on every token: pairs of blocks share the work
         blocks = F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")
         own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-        small = (buckets.filter(done).withColumn("blocks", blocks)
+        small = (join_counted(nodes, sizes.filter(done), ["run", "path"]).join(classes, "id").withColumn("blocks", blocks)
                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                  .select("id", "sketch", F.xxhash64("run", "path", F.least(own, F.col("other")),
                                                     F.greatest(own, F.col("other"))).alias("bucket")))
         links = (small.repartition("bucket").sortWithinPartitions("bucket")
                  .mapInArrow(_compare_buckets(threshold - SLACK), "a long, b long").distinct())
         found = cut_lineage(links if found is None else found.union(links))
-        large = buckets.filter(~done)
+        # asked of the sizes alone, so that the texts of large buckets are joined once
+        large = sizes.filter(~done)
         if depth == DEPTH or large.isEmpty():
             return found
-        nodes = large.select("id", "run", "path", "sketch").mapInArrow(_split(runs, threshold, False), kind)
+        nodes = join_counted(nodes, large, ["run", "path"]).join(classes, "id").select(
+            "id", "run", "path", "sketch").mapInArrow(_split(runs, threshold, False), kind)
     return found
 
 

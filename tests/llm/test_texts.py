@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwise.llm.decontamination import find_passages
+from cardwise.llm.frames import join_counted
 from cardwise.llm.language import count_ngrams, identify_languages
 from cardwise.llm.licenses import find_licenses, fit_licenses
 from cardwise.llm.similar_texts import _jaccard, _sketches, runs_for_recall, similar_texts
@@ -75,6 +76,29 @@ def test_similar_texts_equal_brute_force(spark):
     assert got[9006]["class_id"] == 9004
 
 
+def test_texts_of_a_bucket_are_joined_once(spark, monkeypatch):
+    joined, wanted, join = spark.sparkContext.accumulator(0), [], join_counted
+
+    def counted(rows, sizes, keys, *args):
+        found = join(rows, sizes, keys, *args)
+        if keys != ["run", "path"]:
+            return found
+        wanted.append(found.count())
+
+        def count(batches):
+            for batch in batches:
+                joined.add(batch.num_rows)
+                yield batch
+        return found.mapInArrow(count, found.schema)
+
+    monkeypatch.setattr("cardwise.llm.similar_texts.join_counted", counted)
+    text = "a text that was made up for this test and has near copies with one more word at the end".split()
+    rows = [(i, " ".join([*text * 5, f"word{i}"])) for i in range(100)]  # more than a small bucket holds
+    got = similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["n_links"], r["component_id"]) for r in got} == {(99, 0)}
+    assert joined.value == sum(wanted) > 100
+
+
 def test_similar_texts_of_nothing(spark):
     assert similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert runs_for_recall(0.99, 0.8) > runs_for_recall(0.9, 0.8) > 0
